@@ -51,15 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is the folder named by ``spark.checkpoint.dir``, which the cluster
     configures on shared storage so that every executor sees it and it
-    survives the loss of any one of them.
+    survives the loss of any one of them. When no checkpoint folder is configured, the session's warehouse folder
+    (``spark.sql.warehouse.dir``, where managed tables live) is used.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate "
-            "tables or streaming checkpoints need a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
