@@ -196,3 +196,73 @@ __all__ = [
     "dominant_weather_approx", "heat_index", "daylight_hours", "daily_latest_sun_times",
     "dedupe_observations", "city_weather_daily_dedup", "heat_index_expr", "daylight_expr",
 ]
+
+
+def _sql_round(expr: str, places: int) -> str:
+    """SQL (DuckDB dialect) for a double rounded half away from zero on its decimal text."""
+    return f"round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(24,6)), {places})::DOUBLE"
+
+
+def _sql_mean(expr: str, places: int) -> str:
+    """SQL for the exact mean of a column, rounded half away from zero."""
+    units = f"CAST(sum(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(24,6))) * 1000000 AS HUGEINT)"
+    n = f"count({expr})"
+    return (f"CASE WHEN {n} = 0 THEN NULL ELSE sign({units}) * "
+            f"((2 * abs({units}) * {10 ** places} + {n} * 1000000) // (2 * {n} * 1000000))"
+            f" / {float(10 ** places)} END")
+
+
+# Reference statement of the daily summary over a ``raw_current`` view, for
+# checking the Spark job against an independent engine.
+CITY_WEATHER_DAILY_SQL = f"""
+WITH stg AS (
+  SELECT city_name, country,
+         {_sql_round('lat', 4)} AS latitude, {_sql_round('lon', 4)} AS longitude,
+         CAST(to_timestamp(dt) AT TIME ZONE 'UTC' AS DATE) AS weather_date,
+         {_sql_round('temp', 2)} AS temp_c, {_sql_round('feels_like', 2)} AS feels_like_c,
+         {_sql_round('temp_min', 2)} AS temp_min_c, {_sql_round('temp_max', 2)} AS temp_max_c,
+         humidity, pressure, visibility, cloudiness,
+         {_sql_round('wind_speed', 2)} AS wind_speed_mps,
+         {_sql_round('wind_gust', 2)} AS wind_gust_mps,
+         weather_main AS weather_category,
+         to_timestamp(sunrise) AS sunrise_utc, to_timestamp(sunset) AS sunset_utc, ingested_at
+  FROM raw_current WHERE city_name IS NOT NULL AND dt IS NOT NULL
+),
+cats AS (
+  SELECT city_name, country, latitude, longitude, weather_date, weather_category,
+         row_number() OVER (PARTITION BY city_name, country, latitude, longitude, weather_date
+                            ORDER BY count(*) DESC, weather_category) AS pick
+  FROM stg WHERE weather_category IS NOT NULL
+  GROUP BY city_name, country, latitude, longitude, weather_date, weather_category
+),
+agg AS (
+  SELECT city_name, country, latitude, longitude, weather_date,
+         {_sql_mean('temp_c', 2)} AS avg_temp_c,
+         min(temp_min_c) AS min_temp_c, max(temp_max_c) AS max_temp_c,
+         {_sql_mean('feels_like_c', 2)} AS avg_feels_like_c,
+         {_sql_mean('humidity', 1)} AS avg_humidity_pct,
+         {_sql_mean('pressure', 1)} AS avg_pressure_hpa,
+         {_sql_mean('wind_speed_mps', 2)} AS avg_wind_speed_mps,
+         max(wind_speed_mps) AS max_wind_speed_mps,
+         {_sql_mean('coalesce(wind_gust_mps, wind_speed_mps)', 2)} AS avg_wind_gust_mps,
+         {_sql_mean('visibility', 0)} AS avg_visibility_m,
+         {_sql_mean('cloudiness', 1)} AS avg_cloudiness_pct,
+         min(sunrise_utc) AS sunrise_utc, max(sunset_utc) AS sunset_utc,
+         count(*) AS snapshot_count, max(ingested_at) AS last_ingested_at
+  FROM stg GROUP BY city_name, country, latitude, longitude, weather_date
+)
+SELECT a.city_name, a.country, a.latitude, a.longitude, a.weather_date, avg_temp_c,
+       min_temp_c, max_temp_c,
+       round(CAST(CAST(max_temp_c AS VARCHAR) AS DECIMAL(24,6))
+             - CAST(CAST(min_temp_c AS VARCHAR) AS DECIMAL(24,6)), 2)::DOUBLE AS temp_range_c,
+       avg_feels_like_c, avg_humidity_pct, avg_pressure_hpa, avg_wind_speed_mps,
+       max_wind_speed_mps, avg_wind_gust_mps, avg_visibility_m, avg_cloudiness_pct,
+       c.weather_category AS dominant_weather, sunrise_utc, sunset_utc,
+       {_sql_round('avg_temp_c + 0.33 * (avg_humidity_pct / 100) * 6.105 * exp(17.27 * avg_temp_c / (237.7 + avg_temp_c)) - 4', 2)} AS heat_index_c,
+       {_sql_round('(CAST(epoch(sunset_utc) AS BIGINT) - CAST(epoch(sunrise_utc) AS BIGINT)) // 60 / 60.0', 2)} AS daylight_hours,
+       snapshot_count, last_ingested_at
+FROM agg a LEFT JOIN cats c
+  ON c.pick = 1 AND a.city_name = c.city_name AND a.country IS NOT DISTINCT FROM c.country
+ AND a.latitude IS NOT DISTINCT FROM c.latitude AND a.longitude IS NOT DISTINCT FROM c.longitude
+ AND a.weather_date = c.weather_date
+"""
