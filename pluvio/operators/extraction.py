@@ -32,11 +32,6 @@ def storage_key(endpoint: Column, city: Column, landed_at: Column) -> Column:
         s, F.lit("_"), F.date_format(t, "yyyyMMdd'T'HHmmss'Z.json'"))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses with identical repeated captures removed."""
-    return responses.dropDuplicates()
-
-
 def storage_keys(responses: DataFrame) -> DataFrame:
     """The storage key of every HTTP 200 response, one row per response key."""
     ok = responses.where(F.col("http_status") == 200).select(*RESPONSE_KEY).distinct()
@@ -66,9 +61,10 @@ def endpoint_outcomes(responses: DataFrame) -> DataFrame:
     """Per (run_id, city, endpoint): success, storage key and first error.
 
     The earliest successful response names the stored file; a failure
-    reports the earliest response's error kind.
+    reports the earliest response's error kind. Every measure is a minimum,
+    so identical repeated captures need no separate de-duplication pass.
     """
-    classified = classify_responses(distinct_responses(responses))
+    classified = classify_responses(responses)
     first = F.min(F.struct("fetched_at", "error_kind", "error"))
     agg = classified.groupBy("run_id", "city", "endpoint").agg(
         F.min(F.when(F.col("succeeded"), F.col("fetched_at"))).alias("success_at"),

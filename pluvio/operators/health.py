@@ -17,7 +17,9 @@ from pluvio.config import HEALTH_DAYS, parse_date, parse_timestamp
 from pluvio.functions import minutes_between, slug, utc_date
 from pluvio.operators import lake
 
-EMPTY = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    """An empty array of strings."""
+    return F.array().cast("array<string>")
 
 
 def date_range(end_date=None, days: int = HEALTH_DAYS) -> tuple[dt.date, dt.date]:
@@ -85,7 +87,7 @@ def health_lake(objects: DataFrame, locations: DataFrame, end_date=None,
 
     def missing(cities: str) -> Column:
         return F.array_sort(F.array_except(F.col("expected_slugs"),
-                                           F.coalesce(F.col(cities), EMPTY)))
+                                           F.coalesce(F.col(cities), empty_strings())))
 
     out = joined.select(
         "date",
@@ -223,7 +225,7 @@ def city_coverage(raw_current: DataFrame, raw_forecast: DataFrame, stg_current:
     spine = (date_spine(registry_summary(locations), end_date, days)
              .withColumn("layer", F.explode(F.array(*[F.lit(x) for x in COVERAGE_LAYERS]))))
     joined = spine.join(present, ["layer", "date"], "left").withColumn(
-        "cities", F.coalesce(F.col("cities"), EMPTY))
+        "cities", F.coalesce(F.col("cities"), empty_strings()))
     lowered = F.transform(F.col("cities"), lambda c: F.lower(c))
     absent = F.filter(F.col("registry"), lambda r: ~(
         F.array_contains(lowered, r["name"])

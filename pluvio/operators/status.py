@@ -14,7 +14,7 @@ from pluvio.config import STATUS_DAYS, parse_date
 from pluvio.functions import slug, utc_date
 from pluvio.operators import lake
 from pluvio.operators.health import (
-    EMPTY, _in_dates, date_spine, registry_summary, ts_in_dates,
+    _in_dates, date_spine, empty_strings, registry_summary, ts_in_dates,
 )
 
 
@@ -61,14 +61,14 @@ def status_matrix(presence: DataFrame, locations: DataFrame, end_date=None,
     joined = date_spine(registry_summary(locations), end_date, days).join(per_date, "date", "left")
 
     def absent(found: str):
-        have = F.coalesce(F.col(found), EMPTY)
+        have = F.coalesce(F.col(found), empty_strings())
         return F.filter(F.col("registry"), lambda r: ~(
             F.array_contains(have, r["slug"])
             | F.coalesce(F.array_contains(have, r["alias_slug"]), F.lit(False))))
 
-    cur_n = F.size(F.coalesce(F.col("cur"), EMPTY))
-    fc_n = F.size(F.coalesce(F.col("fc"), EMPTY))
-    mart_n = F.size(F.coalesce(F.col("mart"), EMPTY)).cast("bigint")
+    cur_n = F.size(F.coalesce(F.col("cur"), empty_strings()))
+    fc_n = F.size(F.coalesce(F.col("fc"), empty_strings()))
+    mart_n = F.size(F.coalesce(F.col("mart"), empty_strings())).cast("bigint")
     raw_rows = F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint")
     return joined.select(
         "date",
@@ -89,7 +89,7 @@ def next_action(matrix: DataFrame, end_date=None) -> DataFrame:
     but the raw table is empty, 'transform' when raw rows exist.
     """
     latest = matrix.where(F.col("date") == F.lit(parse_date(end_date)))
-    actions = F.when(F.col("mart_ok"), EMPTY).otherwise(F.array_compact(F.array(
+    actions = F.when(F.col("mart_ok"), empty_strings()).otherwise(F.array_compact(F.array(
         F.when(~F.col("lake_ok"), F.lit("extract")),
         F.when(F.col("lake_ok") & ~F.col("raw_ok"), F.lit("load")),
         F.when(F.col("raw_ok"), F.lit("transform")))))

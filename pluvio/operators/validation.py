@@ -95,9 +95,21 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     status: the transfer failed), 'http' (a status other than 200),
     'unparsable' (not a JSON object) or 'validation'. ``reason`` refines a
     validation failure to its rule; ``error`` is readable text.
+
+    Each endpoint's rows are classified by their own rules in a separate
+    projection, so a body is only ever parsed with its endpoint's probes.
     """
-    reason, _ = endpoint_reason(F.col("endpoint"), F.col("body"))
+    endpoint = F.col("endpoint")
+    parts = []
+    for name, rule in (("current", current_reason), ("forecast", forecast_reason)):
+        rows = responses.where(endpoint == name)
+        reason, _ = rule(F.col("body"))
+        parts.append(rows.withColumn("reason", F.when(F.col("http_status") == 200, reason)))
+    other = responses.where(~endpoint.isin("current", "forecast") | endpoint.isNull())
+    parts.append(other.withColumn("reason", F.lit(None).cast("string")))
+    classified = parts[0].unionByName(parts[1]).unionByName(parts[2])
     status = F.col("http_status")
+    reason = F.col("reason")
     kind = (F.when(status.isNull(), "transport")
             .when(status != 200, "http")
             .when(reason == "unparsable", "unparsable")
@@ -106,8 +118,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
              .when(status != 200, F.concat(F.lit("HTTP "), status.cast("string"), F.lit(": "),
                                            F.substring(F.coalesce(F.col("body"), F.lit("")), 1, 200)))
              .when(reason.isNotNull(), F.concat(F.lit("Validation failed: "), reason)))
-    return (responses
-            .withColumn("reason", F.when(status == 200, reason))
+    return (classified
             .withColumn("error_kind", kind)
             .withColumn("error", error)
             .withColumn("succeeded", kind.isNull()))

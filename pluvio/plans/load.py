@@ -27,11 +27,16 @@ def _warehouse_dir(spark: SparkSession, warehouse_dir: str | None, name: str) ->
     return warehouse_dir.rstrip("/") if warehouse_dir else fresh_subdir(spark, name)
 
 
-def raw_table(spark: SparkSession, tables_dir: str, warehouse_dir: str, endpoint: str) -> str:
-    """Path of the partitioned raw table, created from the tables folder if absent."""
+def raw_table(spark: SparkSession, tables_dir: str, warehouse_dir: str, endpoint: str,
+              seed: bool = True) -> str:
+    """Path of the partitioned raw table.
+
+    With ``seed``, a table that does not exist yet starts as a copy of the
+    tables folder's raw table; otherwise the first append creates it.
+    """
     name = "raw_current" if endpoint == "current" else "raw_forecast"
     path = f"{warehouse_dir}/{name}"
-    if not warehouse.path_exists(spark, path):
+    if seed and not warehouse.path_exists(spark, path):
         source = (tables.raw_current if endpoint == "current" else tables.raw_forecast)(
             spark, tables_dir)
         warehouse.append_raw(source, path)
@@ -74,7 +79,7 @@ def load_landing_date(spark: SparkSession, tables_dir: str, date=None, dry_run:
             continue
         seen = Observation(f"appended_{endpoint}")
         observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-        path = raw_table(spark, tables_dir, out, endpoint)
+        path = raw_table(spark, tables_dir, out, endpoint, seed=False)
         warehouse.append_raw(observed, path)
         appended[endpoint] = int(seen.get.get("rows", 0) or 0)
     if not dry_run:
