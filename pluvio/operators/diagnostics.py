@@ -73,3 +73,24 @@ def rejects_by_reason(responses: DataFrame, objects: DataFrame) -> DataFrame:
                           "endpoint", "reason")
     return (extract.unionByName(load).groupBy("stage", "date", "endpoint", "reason")
             .agg(F.count(F.lit(1)).alias("failures")))
+
+
+# Reference statements (DuckDB dialect) over a ``raw_current`` view, for
+# checking the Spark jobs against an independent engine.
+LATE_ARRIVALS_SQL = """
+SELECT CAST(timezone('UTC', dt_utc) AS DATE) AS event_date,
+       CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,
+       count(*) AS "rows", count(DISTINCT city_name) AS cities,
+       max((epoch_us(ingested_at) - epoch_us(dt_utc)) // 60000000) AS max_lag_minutes
+FROM raw_current
+WHERE CAST(timezone('UTC', ingested_at) AS DATE) > CAST(timezone('UTC', dt_utc) AS DATE)
+GROUP BY 1, 2
+"""
+
+REPEATED_POLLS_SQL = """
+WITH copies AS (SELECT *, count(*) AS n FROM raw_current GROUP BY ALL)
+SELECT city_name, CAST(timezone('UTC', dt_utc) AS DATE) AS obs_date,
+       sum(n) AS "rows", count(*) AS distinct_rows, count(DISTINCT dt) AS observations,
+       sum(n) - count(*) AS reload_copies, count(*) - count(DISTINCT dt) AS repeated_polls
+FROM copies GROUP BY 1, 2
+"""
