@@ -212,7 +212,7 @@ def _sql_mean(expr: str, places: int) -> str:
             f" / {float(10 ** places)} END")
 
 
-# Reference statement of the daily summary over a ``raw_current`` view, for
+# The daily summary stated in SQL (DuckDB dialect) over a ``raw_current`` view, for
 # checking the Spark job against an independent engine.
 CITY_WEATHER_DAILY_SQL = f"""
 WITH stg AS (

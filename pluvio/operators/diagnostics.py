@@ -75,7 +75,7 @@ def rejects_by_reason(responses: DataFrame, objects: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("failures")))
 
 
-# Reference statements (DuckDB dialect) over a ``raw_current`` view, for
+# The same diagnostics stated in SQL (DuckDB dialect) over a ``raw_current`` view, for
 # checking the Spark jobs against an independent engine.
 LATE_ARRIVALS_SQL = """
 SELECT CAST(timezone('UTC', dt_utc) AS DATE) AS event_date,

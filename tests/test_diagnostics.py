@@ -1,4 +1,4 @@
-"""Raw-table diagnostics against their reference statements."""
+"""Raw-table diagnostics against the same diagnostics stated in SQL."""
 
 from __future__ import annotations
 
