@@ -67,9 +67,9 @@ def rejects_by_reason(responses: DataFrame, objects: DataFrame) -> DataFrame:
         "endpoint",
         F.when(F.col("error_kind") == "validation", F.col("reason"))
         .otherwise(F.col("error_kind")).alias("reason"))
-    dated = lake.parse_partitions(objects).select("object_key", "landing_date")
-    refused = flatten.quarantine_payloads(objects).join(dated, "object_key", "left")
-    load = refused.select(F.lit("load").alias("stage"), F.col("landing_date").alias("date"),
+    refused = flatten.quarantine_payloads(objects)
+    load = refused.select(F.lit("load").alias("stage"),
+                          lake.key_landing_date(F.col("object_key")).alias("date"),
                           "endpoint", "reason")
     return (extract.unionByName(load).groupBy("stage", "date", "endpoint", "reason")
             .agg(F.count(F.lit(1)).alias("failures")))

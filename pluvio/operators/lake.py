@@ -146,24 +146,33 @@ def chosen_objects(objects: DataFrame, date=None, endpoints: list[str] | None =
     return scanned.join(chosen.select("object_key"), "object_key", "left_semi")
 
 
-def parse_partitions(objects: DataFrame) -> DataFrame:
-    """Landing date and city slug of each '.json' key; incomplete keys dropped."""
-    key = F.col("object_key")
+def _first_match(key: Column, pattern: str) -> Column:
+    found = F.regexp_extract(key, pattern, 1)
+    return F.when(found != "", found)
 
-    def first(pattern: str) -> Column:
-        found = F.regexp_extract(key, pattern, 1)
-        return F.when(found != "", found)
 
-    city = first(r"city=([^/]+)")
-    year, month, day = first(r"year=(\d{4})"), first(r"month=(\d{2})"), first(r"day=(\d{2})")
+def key_landing_date(key: Column) -> Column:
+    """Landing date from the first 'year=', 'month=' and 'day=' parts of a key.
+
+    NULL when a part is missing or the digits form no calendar date.
+    """
+    year = _first_match(key, r"year=(\d{4})")
+    month = _first_match(key, r"month=(\d{2})")
+    day = _first_match(key, r"day=(\d{2})")
     date = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
+    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), date)
+
+
+def parse_partitions(objects: DataFrame) -> DataFrame:
+    """Landing date and city slug of each '.json' key; incomplete keys dropped."""
+    key = F.col("object_key")
+    city = _first_match(key, r"city=([^/]+)")
     root_alt = "|".join(ROOTS)
     endpoint = F.regexp_extract(key, rf"^(?:{root_alt})(current|forecast)/", 1)
     parsed = objects.where(key.endswith(".json")).select(
         "object_key",
         F.when(endpoint != "", endpoint).alias("endpoint"),
         city.alias("city_slug"),
-        F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), date)
-        .alias("landing_date"),
+        key_landing_date(key).alias("landing_date"),
     )
     return parsed.where(F.col("city_slug").isNotNull() & F.col("landing_date").isNotNull())
