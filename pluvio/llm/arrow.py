@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pluvio.session import fresh_subdir
+
 
 def map_rows(df: DataFrame, columns: dict[str, Column], schema: str,
              work: Callable[[Iterator[tuple]], Iterable[tuple]],
@@ -53,3 +55,15 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def text_or_empty(column: Column | str) -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the cluster's shared one, and read it from there.
+
+    Later steps then neither repeat its work nor lose it with an executor, and
+    Spark knows its size when it plans joins.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

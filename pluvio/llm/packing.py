@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_rows, text_or_empty
-from pluvio.llm.tokens import PieceEncoder, read_tokenizer
+from pluvio.llm.tokens import PieceEncoder, encode_rows, read_tokenizer
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 PLACED = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -97,8 +97,8 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
 
     def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
         encoder = PieceEncoder(tokenizer.value)
-        for doc_id, text in rows:
-            ids = encoder.encode(text) + end
+        for doc_id, ids in encode_rows(encoder, rows):
+            ids += end
             for at in range(0, len(ids), 4 * window):
                 piece = ids[at:at + 4 * window]
                 row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.llm import bpe_codec, packing, token_counts, token_store
+from pluvio.llm import bpe_codec, jaccard, language, packing, token_counts, token_store, toxicity
 from pluvio.session import fresh_subdir
 
 
@@ -46,3 +46,21 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_store.write_tokens(_table(spark, tables_dir, "documents"), f"{folder}/shards",
                              _tokenizer("byte_bpe_50k.json"), end_id=0)
     return token_store.read_tokens(spark, f"{folder}/shards", f"{folder}/offsets")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard.link_documents(_table(spark, tables_dir, "documents"), percent=80, words=5)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, told from its text."""
+    docs = _table(spark, tables_dir, "documents")
+    return language.identify_languages(docs, language.fit_filters(docs))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, model)

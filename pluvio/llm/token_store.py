@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_rows, text_or_empty
-from pluvio.llm.tokens import PieceEncoder, read_tokenizer
+from pluvio.llm.tokens import PieceEncoder, encode_rows, read_tokenizer
 
 SHARDS = ("shard bigint, n_tokens bigint, bits int, planes binary, ranks binary, "
           "doc_ids binary, doc_tokens binary")
@@ -145,8 +145,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
         end = end_id.to_bytes(4, "little")
         held: list[tuple[int, bytes]] = []
         tokens = 0
-        for doc_id, text in rows:
-            ids = encoder.encode(text) + end
+        for doc_id, ids in encode_rows(encoder, rows):
+            ids += end
             held.append((doc_id, ids))
             tokens += len(ids) // 4
             if tokens >= shard_tokens:

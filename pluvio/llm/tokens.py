@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
 
 #: White space before a space or line break: there the next piece may begin earlier.
 _RUN = re.compile(r"\s[ \n]")
@@ -17,6 +20,10 @@ _RUN = re.compile(r"\s[ \n]")
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
+#: A sign that tokenizers keep apart from the white space and the words around it.
+_MARK = " \x01"
+
+
 def split_pieces(text: str) -> tuple[str, list[str]]:
     """The piece that starts a text, and the keys of the later ones.
 
@@ -41,6 +48,14 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def encode_rows(encoder: PieceEncoder, rows: Iterable[tuple[int, str]],
+                at_once: int = 128) -> Iterator[tuple[int, bytes]]:
+    """(id, text) rows to (id, token ids), a bounded number of texts at a time."""
+    for some in batched(rows, at_once):
+        yield from zip((doc_id for doc_id, _ in some),
+                       encoder.encode_all([text for _, text in some]))
+
+
 class PieceEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
@@ -55,27 +70,44 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Learnt pieces are encoded together, each followed by this mark.
+        self._mark = np.array(self._tokenizer.encode(_MARK, add_special_tokens=False).ids, "<u4")
         self._max = max_pieces
         self._first: dict[str, bytes] = {}    # pieces at the start of a text
         self._later: dict[str, bytes] = {}    # pieces further on, by their key
 
     def encode(self, text: str) -> bytes:
-        first, rest = split_pieces(text)
-        if first not in self._first:
-            self._learn(self._first, [first], [first])
-        head, later = self._first[first], self._later
-        try:
-            return head + b"".join([later[key] for key in rest])
-        except KeyError:
-            missing = [key for key in set(rest) if key not in later]
-            if len(later) + len(missing) > self._max:
-                later.clear()
-                missing = list(set(rest))
-            self._learn(later, missing, [piece_text(key) for key in missing])
-            return head + b"".join([later[key] for key in rest])
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Encode some texts at once, asking the library for all new pieces together."""
+        split = [split_pieces(text) for text in texts]
+        known, first = self._later, self._first
+        missing = {key for _, rest in split for key in rest if key not in known}
+        if missing:
+            if len(known) + len(missing) > self._max:
+                known.clear()
+                missing = {key for _, rest in split for key in rest}
+            keys = list(missing)
+            self._learn(known, keys, [piece_text(key) for key in keys])
+        if len(first) > self._max // 8:
+            first.clear()
+        for start in {start for start, _ in split if start not in first}:
+            self._learn(first, [start], [start])
+        return [first[start] + b"".join([known[key] for key in rest]) for start, rest in split]
 
     def _learn(self, known: dict[str, bytes], keys: list[str], pieces: list[str]) -> None:
-        if len(known) > self._max:
-            known.clear()
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        known.update(zip(keys, [array("I", encoding.ids).tobytes() for encoding in found]))
+        """Encode new pieces in one call, and cut the ids at the marks."""
+        joined = _MARK.join(pieces)
+        if joined.count(_MARK[1]) >= len(pieces):  # the sign stands in a piece itself
+            found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            known.update((key, np.array(encoding.ids, "<u4").tobytes())
+                         for key, encoding in zip(keys, found))
+            return
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids,
+                       "<u4")
+        after = 4 * (np.flatnonzero(ids == self._mark[-1]) + 1) if len(pieces) > 1 else ids[:0]
+        data, starts = ids.tobytes(), [0, *after.tolist()]
+        mark = 4 * len(self._mark)
+        for key, start, end in zip(keys, starts, [*starts[1:], len(data) + mark]):
+            known[key] = data[start:end - mark]
