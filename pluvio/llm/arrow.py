@@ -67,3 +67,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_subdir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_rows(df: DataFrame, text_col: str, judge: Callable[[], Callable[[list[str]], list[bool]]]) -> DataFrame:
+    """The rows whose text passes, with all their columns and without a shuffle.
+
+    ``judge`` is called once in each task and returns the test for a list of texts.
+    """
+    place = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = judge()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
+                texts = [t or "" for t in part.column(place).to_pylist()]
+                yield part.filter(pa.array(passes(texts), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

@@ -222,3 +222,20 @@ def _similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, orders, perc
     return (pairs.join(a, F.col("a") == F.col("a_class")).join(b, F.col("b") == F.col("b_class"))
             .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
             .where(100 * both >= percent * either).select("a", "b"))
+
+
+def keep_first(docs: DataFrame, linked: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One document of each group of ``linked`` (from :func:`link_documents`).
+
+    The document with the smallest id stays; of rows that repeat an id, one stays.
+    Rows without an id are all kept.
+    """
+    linked = stored(linked.select("doc_id", "component_id"), "linked")
+    copies = stored(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(),
+                    "copies")
+    left = docs.join(copies, F.col(id_col) == F.col("copy"), "left_anti")
+    repeated = linked.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return left
+    return (left.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
+            .unionByName(left.where(F.col(id_col).isNull())))

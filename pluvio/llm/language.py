@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.arrow import map_rows, text_or_empty
+from pluvio.llm.arrow import keep_rows, map_rows, text_or_empty
 from pluvio.llm.letters import SPACE, fold, held_out, sampled
 
 UNDETERMINED = "und"
@@ -135,3 +135,19 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str =
                            "held": F.coalesce(held_out(F.col(id_col)), F.lit(False)),
                            "text": text_or_empty(text_col)},
                     "doc_id bigint, held_out boolean, lang_pred string, score double", run)
+
+
+def keep_identified(docs: DataFrame, filters: LanguageFilters, least_share: float = 0.2,
+                    text_col: str = "text") -> DataFrame:
+    """The documents that are in one of the languages.
+
+    Documents without letters go, and those of which the best language knows less than
+    ``least_share`` of the n-grams.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def judge():
+        return lambda texts: [name != UNDETERMINED and score >= least_share
+                              for name, score in shared.value.identify(texts)]
+
+    return keep_rows(docs, text_col, judge)

@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pluvio.llm import bpe_codec, jaccard, language, packing, token_counts, token_store, toxicity
+from pluvio.llm import (ann, bpe_codec, html_text, jaccard, language, metric_search, packing,
+                        token_counts, token_store, toxicity)
 from pluvio.session import fresh_subdir
 
 
@@ -64,3 +66,19 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels"))
     return toxicity.score_toxicity(docs, model)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def best_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth embedding, exactly."""
+    return metric_search.search_exact(_table(spark, tables_dir, "embeddings"),
+                                      F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def near_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty near neighbours for every twentieth embedding."""
+    return ann.search_near(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
