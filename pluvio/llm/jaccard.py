@@ -10,9 +10,8 @@ The join looks for pairs that agree under several such orders:
 2. Documents with equal sets form one class. Prefix tokens of the first order
    bring classes together. Each class is compared with the most central ones it
    meets, which joins large groups of near copies without comparing all pairs.
-3. Classes that still are in different groups but share prefix tokens are
-   candidates. A pair whose shared prefix tokens leave too little room for the
-   needed overlap is dropped.
+3. Classes that still are in different groups are candidates if they share enough
+   prefix tokens, early enough in both, to reach the needed overlap.
 4. The rest must also share prefix tokens under two further orders; only
    then are whole sets compared.
 """
@@ -23,7 +22,7 @@ from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_rows, stored, text_or_empty
@@ -31,6 +30,10 @@ from pluvio.llm.components import components
 from pluvio.llm.shingles import mix, shingle_sets
 
 
+#: Bits of the map that marks the texts needed for comparisons (1 MB).
+MARKS = 1 << 23
+
+
 class TokenOrders:
     """Total orders of tokens: by a hash, with the known common tokens last."""
 
@@ -59,7 +62,12 @@ class TokenOrders:
 
 
 def prefix_length(size: int, percent: int) -> int:
-    return size - -(-percent * size // 100) + 1 if size else 0
+    """So many first tokens that linked sets share ``1 + size // 50`` of them.
+
+    Linked sets share at least ``percent`` of the larger one. If sets of n and m
+    tokens share o, their first n - o + k and m - o + k tokens share k, whatever the order.
+    """
+    return min(size, size - -(-percent * size // 100) + 1 + size // 50)
 
 
 def set_class(tokens: np.ndarray) -> int:
@@ -129,8 +137,11 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     shared = stored(_with_company(rows.repartition("token").sortWithinPartitions("token", "rare", "class")),
                   "shared")
 
-    # Compare each class with the two central classes that it meets most often.
-    met = (shared.where("class <> center").groupBy("class", "center").count()
+    # Compare each class with the two central classes that it meets most often. This only
+    # saves work later, so unlikely pairs can wait.
+    met = (shared.where("class <> center").groupBy("class", "center")
+           .agg(F.count("*").alias("count"), F.first("size").alias("size"))
+           .where("count > size / 20")
            .withColumn("turn", F.row_number().over(
                Window.partitionBy("class").orderBy(F.desc("count"), "center")))
            .where("turn <= 2").select(F.col("class").alias("a"), F.col("center").alias("b")))
@@ -145,17 +156,15 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
              .where("low <> high").select("token"))
     apart = stored(apart.join(mixed, "token"), "apart")
     left, right = apart.alias("l"), apart.alias("r")
-    needed = F.expr(f"ceil({percent} * (l.size + r.size) / {100 + percent})")
-    # Beyond its prefix a set has this many tokens, all of which might be shared.
-    beyond = F.greatest(*(F.expr(f"floor({percent} * {side}.size / 100)") for side in "lr"))
-    room = F.least(F.first(F.col("l.size")) - F.min("l.place"), F.first(F.col("r.size")) - F.min("r.place"))
-    pairs = (left.join(right, F.expr("l.token = r.token AND l.class < r.class AND l.group <> r.group"
-                                     f" AND 100 * least(l.size, r.size)"
-                                     f" >= {percent} * greatest(l.size, r.size)"))
-             .groupBy(F.col("l.class").alias("a"), F.col("r.class").alias("b"))
-             .agg(F.first(needed).alias("needed"), room.alias("room"),
-                  (F.count("*") + F.first(beyond)).alias("most"))
-             .where("room >= needed AND most >= needed").select("a", "b"))
+    # Linked sets share so many tokens, and the first ``turns`` of them stand early in both.
+    needed = f"ceil({percent} * (l.size + r.size) / {100 + percent})"
+    turns = "(1 + least(l.size, r.size) div 50)"
+    pairs = (left.join(right, F.expr(
+        f"l.token = r.token AND l.class < r.class AND l.group <> r.group"
+        f" AND l.place < l.size - {needed} + {turns} AND r.place < r.size - {needed} + {turns}"))
+        .groupBy(F.col("l.class").alias("a"), F.col("r.class").alias("b"))
+        .agg(F.count("*").alias("common"), F.first(F.expr(turns)).alias("turns"))
+        .where("common >= turns").select("a", "b"))
     second = stored(_similar(texts, signed, pairs, orders, percent, words), "second")
 
     linked = components(first.union(second))
@@ -200,20 +209,21 @@ def _similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, orders, perc
                    .distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     chosen = signed.join(wanted, "class").groupBy("class").agg(F.min("id").alias("id"))
+    marks = _marks(chosen)
 
     def expand(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for some in batched(rows, 128):
-            for (own, _), tokens in zip(some, shingle_sets([t for _, t in some], words)):
-                if set_class(tokens) != own:  # another text under the same id
-                    continue
-                common = orders.value.common(tokens)
-                yield own, *(orders.value.prefix(tokens, common, percent, order).view(np.int64).tolist()
-                             for order in (2, 3)), tokens.view(np.int64).tolist()
-
-    sets = map_rows(texts.join(chosen, "id"),
-                    {"class": F.col("class"), "text": F.col("text")},
-                    "class bigint, second array<bigint>, third array<bigint>, tokens array<bigint>",
-                    expand, 512)
+        marked = (text for text, slot in rows if marks[slot >> 6] >> np.uint64(slot & 63) & np.uint64(1))
+        for some in batched(marked, 128):
+            for tokens in shingle_sets(list(some), words):
+                if len(tokens):
+                    common = orders.value.common(tokens)
+                    yield set_class(tokens), *(
+                        orders.value.prefix(tokens, common, percent, order).astype(np.uint32)
+                        .view(np.int32).tolist() for order in (2, 3)), tokens.view(np.int64).tolist()
+
+    sets = map_rows(texts, {"text": F.col("text"), "slot": _slot(F.col("id"))},
+                    "class bigint, second array<int>, third array<int>, tokens array<bigint>",
+                    expand, 512).join(wanted, "class", "left_semi")
     sets = stored(sets, "sets")
     a = sets.select(*(F.col(c).alias(f"a_{c}") for c in sets.columns))
     b = sets.select(*(F.col(c).alias(f"b_{c}") for c in sets.columns))
@@ -239,3 +249,21 @@ def keep_first(docs: DataFrame, linked: DataFrame, id_col: str = "doc_id") -> Da
         return left
     return (left.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
             .unionByName(left.where(F.col(id_col).isNull())))
+
+
+def _slot(doc_id: Column) -> Column:
+    return F.coalesce(F.pmod(F.xxhash64(doc_id), F.lit(MARKS)), F.lit(0))
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the slots of all ids set.
+
+    Tasks use it to pass over most other texts without a shuffle. A text that shares
+    a slot is worked out for nothing, but no wanted one is missed.
+    """
+    words = (ids.select(_slot(F.col("id")).alias("slot"))
+             .groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
+    marks = np.zeros(MARKS >> 6, np.uint64)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return marks
