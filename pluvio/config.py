@@ -21,18 +21,17 @@ HORIZON_HOURS = 24
 
 
 def parse_timestamp(value: str | dt.datetime | None) -> dt.datetime:
-    """A UTC ``datetime`` (naive) from text or a datetime; default DEFAULT_AS_OF."""
+    """A ``datetime`` in UTC from text or a datetime; default DEFAULT_AS_OF.
+
+    Values without an offset are UTC. The result carries its zone, because Spark
+    reads a ``datetime`` without one in the zone of the machine.
+    """
     if value is None:
         value = DEFAULT_AS_OF
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    text = str(value).replace("T", " ").replace("Z", "")
-    parsed = dt.datetime.fromisoformat(text)
-    if parsed.tzinfo is not None:
-        parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return parsed
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.fromisoformat(str(value))
+    return (value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None
+            else value.astimezone(dt.timezone.utc))
 
 
 def parse_date(value: str | dt.date | None, default: str = DEFAULT_END_DATE) -> dt.date:

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 
 def top_level_keys(body: Column) -> Column:
-    """Keys of a JSON object's top level; NULL when the text is not an object."""
-    return F.json_object_keys(body)
+    """Keys of a JSON object's top level; NULL when the text is not exactly one object.
+
+    Spark's JSON functions accept single quotes and ignore whatever follows the first
+    value. Read as the only element of an array, such text fails to parse.
+    """
+    only = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_:string>>",
+                       {"allowSingleQuotes": "false"})
+    return F.when((F.size(only) == 1) & F.get(only, 0).isNotNull(),
+                  F.array_distinct(F.json_object_keys(body)))
 
 
 def has_key(keys: Column, key: str) -> Column:
@@ -53,8 +60,3 @@ def set_string_fields(body: Column, fields: dict[str, Column]) -> Column:
     added = F.create_map(*[part for name in names
                            for part in (F.lit(name), string_variant(fields[name]))])
     return F.to_json(F.map_concat(kept, added))
-
-
-def compact_json(body: Column) -> Column:
-    """The same JSON value as compact one-line text; NULL if not valid JSON."""
-    return F.to_json(F.try_parse_json(body))

@@ -29,7 +29,7 @@ def horizon_bounds(as_of) -> tuple[dt.datetime, dt.datetime]:
 
 
 def _epoch(ts: dt.datetime) -> int:
-    return int(ts.replace(tzinfo=dt.timezone.utc).timestamp())
+    return int(ts.timestamp())
 
 
 def raw_in_horizon(raw: DataFrame, as_of) -> DataFrame:
@@ -93,7 +93,7 @@ def forecast_next24h(stg: DataFrame, as_of) -> DataFrame:
 def latest_forecast_vintage(stg: DataFrame) -> DataFrame:
     """Rows of each city's most recently ingested vintage, repeats kept."""
     latest = stg.groupBy("city_name").agg(F.max("ingested_at").alias("ingested_at"))
-    return stg.join(latest, ["city_name", "ingested_at"], "left_semi")
+    return stg.join(latest, ["city_name", "ingested_at"], "left_semi").select(*stg.columns)
 
 
 def forecast_next24h_latest_vintage(stg: DataFrame, as_of) -> DataFrame:

@@ -58,8 +58,8 @@ def _in_dates(date_col: Column, end_date, days: int) -> Column:
 def ts_in_dates(ts: Column, end_date, days: int) -> Column:
     """Timestamp bound covering the dates; prunes Parquet row groups."""
     start, end = date_range(end_date, days)
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    lo = dt.datetime.combine(start, dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 

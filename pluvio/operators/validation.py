@@ -59,17 +59,6 @@ def forecast_reason(body: Column) -> tuple[Column, Column]:
     return reason, missing
 
 
-def endpoint_reason(endpoint: Column, body: Column) -> tuple[Column, Column]:
-    """Validation by endpoint: current or forecast rules; NULLs otherwise."""
-    c_reason, c_missing = current_reason(body)
-    f_reason, f_missing = forecast_reason(body)
-    is_current = endpoint == F.lit("current")
-    is_forecast = endpoint == F.lit("forecast")
-    reason = F.when(is_current, c_reason).when(is_forecast, f_reason)
-    missing = F.when(is_current, c_missing).when(is_forecast, f_missing)
-    return reason, missing
-
-
 def _validate(responses: DataFrame, endpoint: str, rule) -> DataFrame:
     rows = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
     reason, missing = rule(F.col("body"))
@@ -116,7 +105,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
             .when(reason.isNotNull(), "validation"))
     error = (F.when(status.isNull(), F.lit("Transfer failed: no response"))
              .when(status != 200, F.concat(F.lit("HTTP "), status.cast("string"), F.lit(": "),
-                                           F.substring(F.coalesce(F.col("body"), F.lit("")), 1, 200)))
+                                           F.coalesce(F.col("body"), F.lit(""))))
              .when(reason.isNotNull(), F.concat(F.lit("Validation failed: "), reason)))
     return (classified
             .withColumn("error_kind", kind)

@@ -37,13 +37,17 @@ def build_session(master: str | None = None, app_name: str = "pluvio",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_utc(spark)
     return spark
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC for the rest of the job."""
+    """Pin the session time zone to UTC for the rest of the job.
+
+    Payloads may repeat a key; like other JSON readers, the job takes its last value.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -44,8 +44,9 @@ def _outcome_batch(spark: SparkSession, locations: DataFrame, work: str, table:
         parts = [F.regexp_extract(F.col("storage_key"), rf"/{p}=([^/]*)/", 1).alias(p)
                  for p in lake_io.PARTS]
         records = landed.select(F.col("storage_key").alias("object_key"), "endpoint",
-                                F.col("payload").alias("body"), *parts)
-        lake_io.write_jsonl(lake_io.jsonl_records(records), lake_dir)
+                                F.col("payload").alias("body"), *parts,
+                                F.lit(batch_id).alias(BATCH))
+        lake_io.write_jsonl(lake_io.jsonl_records(records, BATCH), lake_dir, writer=BATCH)
         write_batch(landed.select("storage_key"), landed_log, batch_id, [])
 
     return process

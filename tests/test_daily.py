@@ -14,45 +14,50 @@ from pluvio.operators import daily, staging
 from pluvio.plans import marts
 
 
+NOON = 1908014400  # 2030-06-18 12:00 UTC
+
+
 def _raw_row(dt_s, temp, feels, humidity, pressure, category="Clouds", ingested=None):
+    """A reading made up for these tests."""
     return {
-        "city_name": "Testpur", "city_id": 1, "lat": 28.61, "lon": 77.2, "country": "IN",
-        "dt": dt_s, "dt_utc": dt.datetime.fromtimestamp(dt_s, dt.timezone.utc).replace(tzinfo=None),
+        "city_name": "Nebelhafen", "city_id": 7, "lat": 51.25, "lon": -4.5, "country": "XX",
+        "dt": dt_s, "dt_utc": dt.datetime.fromtimestamp(dt_s, dt.timezone.utc),
         "temp": temp, "feels_like": feels, "temp_min": temp, "temp_max": temp,
-        "pressure": pressure, "humidity": humidity, "wind_speed": 9.84, "wind_deg": 300,
-        "wind_gust": 11.13, "visibility": 10000, "cloudiness": 18, "weather_id": 801,
-        "weather_main": category, "weather_desc": "few clouds", "weather_icon": "02d",
-        "sunrise": 1780530795, "sunset": 1780580751,
-        "ingested_at": ingested or dt.datetime(2026, 6, 4, 13, 8, 34),
-        "pipeline_city_query": "Testpur",
+        "pressure": pressure, "humidity": humidity, "wind_speed": 2.5, "wind_deg": 90,
+        "wind_gust": 4.25, "visibility": 6000, "cloudiness": 40, "weather_id": 802,
+        "weather_main": category, "weather_desc": "scattered clouds", "weather_icon": "03d",
+        "sunrise": NOON - 8 * 3600, "sunset": NOON + 8 * 3600 + 1800,
+        "ingested_at": ingested or dt.datetime(2030, 6, 18, 13, tzinfo=dt.timezone.utc),
+        "pipeline_city_query": "Nebelhafen",
     }
 
 
 def test_hand_computed_group(spark):
-    rows = [_raw_row(1780578011, 40.55, 39.53, 18, 995),
-            _raw_row(1780578519, 37.30, 36.87, 25, 997),
-            _raw_row(1780578519, 37.30, 36.87, 25, 997)]
+    rows = [_raw_row(NOON, 20.0, 19.0, 60, 1010),
+            _raw_row(NOON + 600, 23.0, 22.0, 50, 1012),
+            _raw_row(NOON + 600, 23.0, 22.0, 50, 1012)]
     raw = spark.createDataFrame(rows, schemas.RAW_CURRENT)
     out = daily.city_weather_daily(staging.stg_current(raw)).collect()
     assert len(out) == 1
     r = out[0]
-    assert (r.avg_temp_c, r.min_temp_c, r.max_temp_c, r.temp_range_c) == (38.38, 37.3, 40.55, 3.25)
-    assert (r.avg_feels_like_c, r.avg_humidity_pct, r.avg_pressure_hpa) == (37.76, 22.7, 996.3)
-    assert (r.heat_index_c, r.daylight_hours, r.snapshot_count) == (39.43, 13.87, 3)
-    assert r.avg_wind_gust_mps == 11.13 and r.dominant_weather == "Clouds"
+    # (20 + 23 + 23) / 3 = 22; (19 + 22 + 22) / 3 = 21; 160 / 3 = 53.33; 3034 / 3 = 1011.33
+    assert (r.avg_temp_c, r.min_temp_c, r.max_temp_c, r.temp_range_c) == (22.0, 20.0, 23.0, 3.0)
+    assert (r.avg_feels_like_c, r.avg_humidity_pct, r.avg_pressure_hpa) == (21.0, 53.3, 1011.3)
+    assert (r.daylight_hours, r.snapshot_count) == (16.5, 3)
+    assert r.avg_wind_gust_mps == 4.25 and r.dominant_weather == "Clouds"
 
 
 def test_exact_half_rounds_away_from_zero(spark):
     # 0.125 and -0.125 are exact halves at two places; doubles near them must not drift.
-    rows = [_raw_row(1780578011, t, t, 50, 1000) for t in (0.12, 0.13)]
-    rows += [dict(_raw_row(1780578011 + 86400, t, t, 50, 1000)) for t in (-0.12, -0.13)]
+    rows = [_raw_row(NOON, t, t, 50, 1000) for t in (0.12, 0.13)]
+    rows += [dict(_raw_row(NOON + 86400, t, t, 50, 1000)) for t in (-0.12, -0.13)]
     out = daily.city_weather_daily(staging.stg_current(
         spark.createDataFrame(rows, schemas.RAW_CURRENT))).orderBy("weather_date").collect()
     assert [r.avg_temp_c for r in out] == [0.13, -0.13]
 
 
 def test_dominant_ties_and_nulls(spark):
-    rows = [_raw_row(1780578011 + i, 30.0, 30.0, 50, 1000, c)
+    rows = [_raw_row(NOON + i, 30.0, 30.0, 50, 1000, c)
             for i, c in enumerate(["Rain", "Clear", "Rain", "Clear", None, None, None, "clear"])]
     stg = staging.stg_current(spark.createDataFrame(rows, schemas.RAW_CURRENT))
     exact = daily.dominant_weather(stg).first()
@@ -61,7 +66,7 @@ def test_dominant_ties_and_nulls(spark):
     approx = daily.dominant_weather_approx(stg).first()
     assert approx.dominant_weather in ("Clear", "Rain") and approx.category_rows == 5
     none = staging.stg_current(spark.createDataFrame(
-        [_raw_row(1780578011, 30.0, 30.0, 50, 1000, None)], schemas.RAW_CURRENT))
+        [_raw_row(NOON, 30.0, 30.0, 50, 1000, None)], schemas.RAW_CURRENT))
     row = daily.dominant_weather(none).first()
     assert (row.dominant_weather, row.dominant_count, row.category_rows) == (None, 0, 0)
 

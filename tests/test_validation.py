@@ -10,18 +10,18 @@ import pytest
 
 from pluvio.operators import validation
 
-# Made-up payloads for the tests, shaped like the API's responses.
+# Payloads made up for these tests: a calm, foggy harbour that doesn't exist.
 CURRENT = {
-    "coord": {"lon": 77.1, "lat": 28.6},
-    "weather": [{"id": 800, "main": "Clear", "description": "clear sky", "icon": "01d"}],
-    "main": {"temp": 38.5, "feels_like": 37.0, "temp_min": 37.0, "temp_max": 39.0,
-             "pressure": 1000, "humidity": 22},
-    "wind": {"speed": 3.5, "deg": 270},
-    "dt": 1780578011,
-    "name": "Testpur",
+    "coord": {"lon": -4.5, "lat": 51.25},
+    "weather": [{"id": 741, "main": "Fog", "description": "fog", "icon": "50n"}],
+    "main": {"temp": 7.25, "feels_like": 5.5, "temp_min": 6.0, "temp_max": 8.0,
+             "pressure": 1021, "humidity": 96},
+    "wind": {"speed": 0.75, "deg": 45},
+    "dt": 1909000800,
+    "name": "Nebelhafen",
 }
-INTERVAL = {"dt": 1780585200, "main": {"temp": 35.0}, "dt_txt": "2026-06-04 15:00:00"}
-FORECAST = {"list": [INTERVAL] * 10, "city": {"name": "Testpur", "country": "IN"}}
+INTERVAL = {"dt": 1909008000, "main": {"temp": 6.5}, "dt_txt": "2030-06-29 18:00:00"}
+FORECAST = {"list": [INTERVAL] * 3, "city": {"name": "Nebelhafen", "country": "XX"}}
 
 
 def _current(**changes):
@@ -48,9 +48,9 @@ def _classify(spark, endpoint, bodies):
 
 
 def test_current_rules(spark):
-    main_hot = dict(CURRENT["main"], temp=999)
-    main_cold = dict(CURRENT["main"], temp=-100)
-    main_wet = dict(CURRENT["main"], humidity=150)
+    main_hot = dict(CURRENT["main"], temp=60.5)
+    main_cold = dict(CURRENT["main"], temp=-90.5)
+    main_wet = dict(CURRENT["main"], humidity=100.5)
     main_edge = dict(CURRENT["main"], temp=60, humidity=0)
     main_low = dict(CURRENT["main"], temp=-90, humidity=100)
     bodies = [
@@ -58,7 +58,7 @@ def test_current_rules(spark):
         _current(main=main_hot), _current(main=main_cold), _current(main=main_wet),
         _current(main=main_edge), _current(main=main_low), '{"coord": {', "",
         _current(wind=None), _current(main=None), _current(main=dict(CURRENT["main"], temp="30")),
-        _current(dt=_DROP, name=_DROP),
+        _current(dt=_DROP, name=_DROP), _current() + " trailing", "{'coord': 1}",
     ]
     got = [(r["reason"], r["missing"]) for r in _classify(spark, "current", bodies)]
     assert got == [
@@ -66,7 +66,7 @@ def test_current_rules(spark):
         ("weather_not_list", []), ("temp_out_of_range", []), ("temp_out_of_range", []),
         ("humidity_out_of_range", []), (None, []), (None, []), ("unparsable", []),
         ("unparsable", []), (None, []), ("temp_out_of_range", []), ("temp_out_of_range", []),
-        ("missing_keys", ["dt", "name"]),
+        ("missing_keys", ["dt", "name"]), ("unparsable", []), ("unparsable", []),
     ]
 
 
@@ -97,3 +97,11 @@ def test_error_kinds(spark, status, body, kind):
     row = validation.classify_responses(df).first()
     assert row["error_kind"] == kind
     assert row["succeeded"] == (kind is None)
+
+
+def test_error_keeps_the_whole_body(spark):
+    page = "<html>" + "busy " * 200
+    df = spark.createDataFrame([("run", "c", "current", 502, page, dt.datetime(2030, 6, 29))],
+                               "run_id string, city string, endpoint string, http_status int, "
+                               "body string, fetched_at timestamp")
+    assert validation.classify_responses(df).first()["error"] == f"HTTP 502: {page}"
