@@ -40,6 +40,10 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
+#: Lists and tables in each other, as deep as their layout is kept.
+DEEPEST = 40
+
+
 class Element:
     """A node of the page: its tag, whether it shows, and its children in order."""
 
@@ -137,8 +141,11 @@ class Page:
         return self.lines
 
 
-def render(root: Element) -> list[str]:
-    """The lines of an element. Works without recursion, except into lists and tables."""
+def render(root: Element, depth: int = 0) -> list[str]:
+    """The lines of an element.
+
+    Only lists and tables recurse; below ``DEEPEST`` they are read as plain blocks.
+    """
     page = Page()
     work: list[tuple[Element | str | None, str, bool]] = [(c, "", False) for c in reversed(root.children)]
     while work:
@@ -152,9 +159,9 @@ def render(root: Element) -> list[str]:
         elif node.tag == "br":
             page.lines.append(page.line.rstrip())
             page.line = ""
-        elif node.tag in ("ul", "ol", "table") and len(work) < 5000:
+        elif node.tag in ("ul", "ol", "table") and depth < DEEPEST:
             page.end_line(True)
-            lines = table(node) if node.tag == "table" else items(node)
+            lines = (table if node.tag == "table" else items)(node, depth + 1)
             if lines:
                 page._add(lines[0])
                 page.lines += [page.line, *lines[1:-1]] if len(lines) > 1 else []
@@ -169,7 +176,7 @@ def render(root: Element) -> list[str]:
     return page.finish()
 
 
-def items(element: Element) -> list[str]:
+def items(element: Element, depth: int) -> list[str]:
     """A list: each item after its mark, further lines indented to match."""
     lines: list[str] = []
     start = element.start or ""
@@ -184,13 +191,13 @@ def items(element: Element) -> list[str]:
         holder.children = child.children if child.tag == "li" else [child]
         mark = f"{number}. " if element.tag == "ol" else "- "
         number += child.tag == "li"
-        for i, line in enumerate(render(holder)):
+        for i, line in enumerate(render(holder, depth)):
             lead = (" " * len(mark) if i else mark) if child.tag == "li" else ""
             lines.append((lead + line).rstrip())
     return lines
 
 
-def table(element: Element) -> list[str]:
+def table(element: Element, depth: int) -> list[str]:
     """A table: cells of a column start at the same place; other content stands above."""
     above: list[str] = []
     rows: list[list[list[str]]] = []
@@ -205,7 +212,7 @@ def table(element: Element) -> list[str]:
             work += reversed(node.children)
         elif node.tag == "tr":
             cells = [c for c in node.children if isinstance(c, Element) and c.tag in ("td", "th")]
-            rows.append([render(c) or [""] for c in cells if c.shown])
+            rows.append([render(c, depth) or [""] for c in cells if c.shown])
             for other in node.children:
                 if isinstance(other, Element) and other.tag not in ("td", "th"):
                     work.append(other)
@@ -214,7 +221,7 @@ def table(element: Element) -> list[str]:
         else:
             holder = Element("div", {})
             holder.children = [node]
-            above += render(holder)
+            above += render(holder, depth)
     columns = max(map(len, rows), default=0)
     widths = [max((len(line) for row in rows if i < len(row) for line in row[i]), default=0)
               for i in range(columns)]
