@@ -82,6 +82,19 @@ def status_matrix(presence: DataFrame, locations: DataFrame, end_date=None,
     )
 
 
+def status_document(presence: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Per date of the matrix one JSON object: cities by layer, flags and what is missing."""
+    layers = {"lake_current_cities": F.col("lake_current"), "lake_forecast_cities": F.col("lake_forecast"),
+              "raw_cities": F.col("raw_rows") > 0, "mart_cities": F.col("in_mart")}
+    cities = presence.groupBy("date").agg(*(
+        F.array_sort(F.collect_set(F.when(shown, F.col("city_slug")))).alias(name)
+        for name, shown in layers.items()))
+    flags = ["raw_rows", "lake_ok", "raw_ok", "mart_ok", "missing_from_mart"]
+    joined = matrix.select("date", *flags).join(cities, "date", "left")
+    return joined.select("date", F.to_json(F.struct(
+        *(F.coalesce(name, empty_strings()).alias(name) for name in layers), *flags)).alias("document"))
+
+
 def next_action(matrix: DataFrame, end_date=None) -> DataFrame:
     """Repairs for the latest date when its summary is incomplete.
 

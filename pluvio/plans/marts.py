@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import combined, comparison, daily, forecast, staging
+from pluvio.operators import combined, comparison, daily, forecast, outlook, staging
 from pluvio.session import ensure_utc
 from pluvio.sources import tables
 
@@ -89,3 +89,11 @@ def city_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_combined(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     latest = latest_observation(spark, tables_dir)
     return combined.weather_combined(latest, _horizon_rows(spark, tables_dir, as_of))
+
+
+def temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.temperature_trends(daily.city_weather_daily(staged_current(spark, tables_dir)))
+
+
+def five_day_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.five_day_outlook(staged_forecast(spark, tables_dir))

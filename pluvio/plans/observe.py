@@ -108,9 +108,12 @@ def status_matrix(spark: SparkSession, tables_dir: str, end_date=None,
     return status.status_matrix(presence, tables.locations(spark, tables_dir), end_date, days)
 
 
-def status_document(matrix: DataFrame) -> DataFrame:
+def status_document(spark: SparkSession, tables_dir: str, end_date=None,
+                    days: int = STATUS_DAYS) -> DataFrame:
     """The status report as one machine-readable JSON document per date."""
-    return matrix.select("date", F.to_json(F.struct(*matrix.columns)).alias("document"))
+    presence = layer_presence(spark, tables_dir, end_date, days)
+    matrix = status.status_matrix(presence, tables.locations(spark, tables_dir), end_date, days)
+    return status.status_document(presence, matrix)
 
 
 def next_action(spark: SparkSession, tables_dir: str, end_date=None,
