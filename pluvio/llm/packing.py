@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_rows, text_or_empty
-from pluvio.llm.tokens import PieceEncoder, encode_rows, read_tokenizer
+from pluvio.llm.tokens import encode_rows, read_tokenizer, worker_encoder
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 PLACED = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -96,7 +96,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
     end = end_id.to_bytes(4, "little")
 
     def cut(rows: Iterator[tuple]) -> Iterable[tuple]:
-        encoder = PieceEncoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer.value)
         for doc_id, ids in encode_rows(encoder, rows):
             ids += end
             for at in range(0, len(ids), 4 * window):

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
@@ -187,6 +188,12 @@ class TokenCounter:
                            for part in parts for word in self._words.findall(part))
 
 
+@lru_cache(maxsize=1)
+def worker_counter(tokenizer_json: str) -> TokenCounter:
+    """The counter of this Python worker, compiled once and kept from task to task."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count the tokens of every whole text as the tokenizer would give them.
@@ -198,7 +205,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
-        counter = TokenCounter(tokenizer.value)
+        counter = worker_counter(tokenizer.value)
         for doc_id, text, n_bytes in rows:
             tokens = counter.count(text)
             yield doc_id, n_bytes, tokens, tokens > limit

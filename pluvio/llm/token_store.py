@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_rows, text_or_empty
-from pluvio.llm.tokens import PieceEncoder, encode_rows, read_tokenizer
+from pluvio.llm.tokens import encode_rows, read_tokenizer, worker_encoder
 
 SHARDS = ("shard bigint, n_tokens bigint, bits int, planes binary, ranks binary, "
           "doc_ids binary, doc_tokens binary")
@@ -140,7 +140,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def build(rows: Iterator[tuple]) -> Iterable[tuple]:
-        encoder = PieceEncoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer.value)
         shard = TaskContext.get().partitionId() << 32
         end = end_id.to_bytes(4, "little")
         held: list[tuple[int, bytes]] = []

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -111,3 +112,9 @@ class PieceEncoder:
         mark = 4 * len(self._mark)
         for key, start, end in zip(keys, starts, [*starts[1:], len(data) + mark]):
             known[key] = data[start:end - mark]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps its pieces from task to task."""
+    return PieceEncoder(tokenizer_json)
