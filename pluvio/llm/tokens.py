@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import batched
 
@@ -23,6 +23,8 @@ _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 #: A sign that tokenizers keep apart from the white space and the words around it.
 _MARK = " \x01"
+#: New pieces in one call of the library: it slows down on longer texts.
+_LEARNT_AT_ONCE = 256
 
 
 def split_pieces(text: str) -> tuple[str, list[str]]:
@@ -89,15 +91,15 @@ class PieceEncoder:
             if len(known) + len(missing) > self._max:
                 known.clear()
                 missing = {key for _, rest in split for key in rest}
-            keys = list(missing)
-            self._learn(known, keys, [piece_text(key) for key in keys])
+            for keys in batched(missing, _LEARNT_AT_ONCE):
+                self._learn(known, keys, [piece_text(key) for key in keys])
         if len(first) > self._max // 8:
             first.clear()
         for start in {start for start, _ in split if start not in first}:
             self._learn(first, [start], [start])
         return [first[start] + b"".join([known[key] for key in rest]) for start, rest in split]
 
-    def _learn(self, known: dict[str, bytes], keys: list[str], pieces: list[str]) -> None:
+    def _learn(self, known: dict[str, bytes], keys: Sequence[str], pieces: list[str]) -> None:
         """Encode new pieces in one call, and cut the ids at the marks."""
         joined = _MARK.join(pieces)
         if joined.count(_MARK[1]) >= len(pieces):  # the sign stands in a piece itself
