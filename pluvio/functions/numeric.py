@@ -35,8 +35,11 @@ def exact_mean(col: Column, places: int) -> Column:
     manufacture a false half.
     """
     value = col.cast(SUM_TYPE)
-    total = F.sum(value)
-    n = F.count(value)
+    return rounded_mean(F.sum(value), F.count(value), places)
+
+
+def rounded_mean(total: Column, n: Column, places: int) -> Column:
+    """``total / n`` of a decimal sum and a count, rounded as in :func:`exact_mean`."""
     numerator = F.abs(total) * F.lit(2 * 10 ** places) + n
     scaled = F.call_function("div", numerator, n * F.lit(2))
     signed = F.when(total < 0, -scaled).otherwise(scaled)

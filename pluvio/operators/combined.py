@@ -18,10 +18,11 @@ COMBINED_COLUMNS = [
 
 
 def weather_combined(latest: DataFrame, horizon: DataFrame) -> DataFrame:
-    """Latest observation LEFT JOIN horizon forecasts on the exact city name.
+    """Each latest observation with its city's horizon forecasts, by exact city name.
 
     A city without forecasts keeps one row with NULL forecast columns; a
-    forecast-only city is dropped.
+    forecast-only city is dropped. The observations, one row per city, are the
+    side that Spark may broadcast or, with skewed cities, repeat.
     """
     current = latest.select(
         "city_name", "city_id", "country", "latitude", "longitude", "observed_at_utc",
@@ -49,4 +50,6 @@ def weather_combined(latest: DataFrame, horizon: DataFrame) -> DataFrame:
         F.col("precip_probability").alias("forecast_precip_prob"),
         F.col("rain_3h_mm").alias("forecast_rain_3h_mm"),
     )
-    return current.join(forecast, "city_name", "left").select(*COMBINED_COLUMNS)
+    without = current.join(forecast.select("city_name"), "city_name", "left_anti")
+    return (forecast.join(current, "city_name").select(*COMBINED_COLUMNS)
+            .unionByName(without, allowMissingColumns=True))

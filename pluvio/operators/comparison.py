@@ -21,28 +21,39 @@ def latest_observation(stg: DataFrame) -> DataFrame:
     """The newest staged row of each exact city name.
 
     Newest means greatest observation time, then greatest ingestion time;
-    rows still tied resolve to the smallest over the remaining columns.
+    rows still tied resolve to the smallest over the remaining columns. Each
+    city's newest time is found first, so only the rows of that time are ordered.
     """
-    rest = [c for c in STG_CURRENT_COLUMNS
-            if c not in ("city_name", "observed_at_utc", "ingested_at")]
-    order = (latest_first(F.col("observed_at_utc"), "observed_at_utc")
-             + latest_first(F.col("ingested_at"), "ingested_at"))
-    picked = stg.groupBy("city_name").agg(
-        first_by(order, ["observed_at_utc", "ingested_at", *rest]).alias("row"))
+    newest = stg.groupBy(F.col("city_name").alias("city")).agg(
+        F.max("observed_at_utc").alias("newest"))
+    rows = stg.join(newest, F.col("city_name").eqNullSafe(F.col("city"))
+                    & F.col("observed_at_utc").eqNullSafe(F.col("newest")), "left_semi")
+    rest = [c for c in STG_CURRENT_COLUMNS if c not in ("city_name", "ingested_at")]
+    picked = rows.groupBy("city_name").agg(
+        first_by(latest_first(F.col("ingested_at"), "ingested_at"), ["ingested_at", *rest]).alias("row"))
     return picked.select("city_name", "row.*").select(*STG_CURRENT_COLUMNS)
 
 
+def _ranks(latest: DataFrame, column: str, name: str) -> DataFrame:
+    """The rank of each distinct value, greatest first and NULL last.
+
+    Only distinct values meet in one task; a measurement has few of them.
+    """
+    before = (Window.orderBy(F.col(column).desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (latest.groupBy(column).agg(F.count(F.lit(1)).alias("cities"))
+            .select(F.col(column).alias(f"{name}_of"),
+                    (F.coalesce(F.sum("cities").over(before), F.lit(0)) + 1).alias(name)))
+
+
 def city_comparison(latest: DataFrame) -> DataFrame:
     """Rank the latest rows by temperature, humidity and wind, hottest first.
 
-    The input holds one row per city, so the three global windows sort a
-    registry-sized table; ties share a rank and NULLs rank last.
+    Ties share a rank and NULLs rank last.
     """
-    def rank_desc(col: str):
-        return F.rank().over(Window.orderBy(F.col(col).desc_nulls_last())).cast("bigint")
-
-    ranked = (latest
-              .withColumn("temp_rank_hottest", rank_desc("temp_c"))
-              .withColumn("humidity_rank", rank_desc("humidity_pct"))
-              .withColumn("wind_rank", rank_desc("wind_speed_mps")))
+    ranked = latest
+    for column, name in (("temp_c", "temp_rank_hottest"), ("humidity_pct", "humidity_rank"),
+                         ("wind_speed_mps", "wind_rank")):
+        ranked = ranked.join(_ranks(latest, column, name),
+                             F.col(column).eqNullSafe(F.col(f"{name}_of")))
     return ranked.select(*COMPARISON_COLUMNS).orderBy("temp_rank_hottest", "city_name")

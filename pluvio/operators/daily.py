@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions import exact_mean, minutes_between, round_half_away
-from pluvio.functions.numeric import SUM_TYPE
+from pluvio.functions.numeric import SUM_TYPE, rounded_mean
 from pluvio.functions.ordering import first_by, latest_first, order_fields
 from pluvio.operators.staging import STG_CURRENT_COLUMNS
 
@@ -27,6 +27,14 @@ DAILY_COLUMNS = [
     "heat_index_c", "daylight_hours", "snapshot_count", "last_ingested_at",
 ]
 
+#: Means of the summary: the staged column and the decimal places.
+MEANS = {
+    "avg_temp_c": ("temp_c", 2), "avg_feels_like_c": ("feels_like_c", 2),
+    "avg_humidity_pct": ("humidity_pct", 1), "avg_pressure_hpa": ("pressure_hpa", 1),
+    "avg_wind_speed_mps": ("wind_speed_mps", 2), "avg_wind_gust_mps": ("gust", 2),
+    "avg_visibility_m": ("visibility_m", 0), "avg_cloudiness_pct": ("cloudiness_pct", 1),
+}
+
 
 def _grouped(stg: DataFrame):
     return stg.withColumnRenamed("observed_date", "weather_date").groupBy(*GROUP_KEYS)
@@ -53,26 +61,30 @@ def _difference(high: Column, low: Column, places: int) -> Column:
 
 
 def city_weather_daily(stg: DataFrame) -> DataFrame:
-    """Per location and UTC date: the 24-column daily summary."""
-    agg = _grouped(stg).agg(
-        exact_mean(F.col("temp_c"), 2).alias("avg_temp_c"),
-        F.min("temp_min_c").alias("min_temp_c"),
-        F.max("temp_max_c").alias("max_temp_c"),
-        exact_mean(F.col("feels_like_c"), 2).alias("avg_feels_like_c"),
-        exact_mean(F.col("humidity_pct"), 1).alias("avg_humidity_pct"),
-        exact_mean(F.col("pressure_hpa"), 1).alias("avg_pressure_hpa"),
-        exact_mean(F.col("wind_speed_mps"), 2).alias("avg_wind_speed_mps"),
-        F.max("wind_speed_mps").alias("max_wind_speed_mps"),
-        exact_mean(F.coalesce(F.col("wind_gust_mps"), F.col("wind_speed_mps")), 2)
-        .alias("avg_wind_gust_mps"),
-        exact_mean(F.col("visibility_m"), 0).alias("avg_visibility_m"),
-        exact_mean(F.col("cloudiness_pct"), 1).alias("avg_cloudiness_pct"),
-        F.mode(F.col("weather_category"), deterministic=True).alias("dominant_weather"),
-        F.min("sunrise_utc").alias("sunrise_utc"),
-        F.max("sunset_utc").alias("sunset_utc"),
-        F.count(F.lit(1)).alias("snapshot_count"),
-        F.max("ingested_at").alias("last_ingested_at"),
-    )
+    """Per location and UTC date: the 24-column daily summary.
+
+    Rows are first summed up per weather category, with plain hash aggregates.
+    What is left, a few rows per group, gives the dominant category and the totals.
+    """
+    rows = (stg.withColumnRenamed("observed_date", "weather_date")
+            .withColumn("gust", F.coalesce("wind_gust_mps", "wind_speed_mps")))
+    extremes = {"min_temp_c": (F.min, "temp_min_c"), "max_temp_c": (F.max, "temp_max_c"),
+                "max_wind_speed_mps": (F.max, "wind_speed_mps"),
+                "sunrise_utc": (F.min, "sunrise_utc"), "sunset_utc": (F.max, "sunset_utc"),
+                "last_ingested_at": (F.max, "ingested_at")}
+    per_category = rows.groupBy(*GROUP_KEYS, "weather_category").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.sum(F.col(c).cast(SUM_TYPE)).alias(f"{name}_sum") for name, (c, _) in MEANS.items()),
+        *(F.count(c).alias(f"{name}_n") for name, (c, _) in MEANS.items()),
+        *(pick(c).alias(name) for name, (pick, c) in extremes.items()))
+    commonest = F.min(F.when(F.col("weather_category").isNotNull(),
+                             F.struct(-F.col("n"), F.col("weather_category").alias("category"))))
+    agg = per_category.groupBy(*GROUP_KEYS).agg(
+        *(rounded_mean(F.sum(f"{name}_sum"), F.sum(f"{name}_n"), places).alias(name)
+          for name, (_, places) in MEANS.items()),
+        *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
+        commonest["category"].alias("dominant_weather"),
+        F.sum("n").alias("snapshot_count"))
     return (
         agg.withColumn("temp_range_c", _difference(F.col("max_temp_c"), F.col("min_temp_c"), 2))
         .withColumn("heat_index_c", heat_index_expr(F.col("avg_temp_c"), F.col("avg_humidity_pct")))

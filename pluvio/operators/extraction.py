@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions import iso_utc_micros, slug
 from pluvio.functions.jsonprobe import set_string_fields, top_level_keys
-from pluvio.operators.lake import CANONICAL_ROOT
+from pluvio.operators.lake import CANONICAL_ROOT, ENDPOINTS
 from pluvio.operators.validation import classify_responses
 
 RESPONSE_KEY = ["run_id", "city", "endpoint", "fetched_at"]
@@ -134,27 +134,24 @@ def run_summary(city_outcomes: DataFrame) -> DataFrame:
 def coverage_gate(outcomes: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run and endpoint: registry locations without a successful payload.
 
-    The expected set is one sorted name array per endpoint, joined to each
-    (run, endpoint) row on the endpoint, and the row subtracts its
-    successful names from it; no row per run and location is ever built.
+    One pass over the outcomes gathers each run's successful names by endpoint;
+    the registry's names are subtracted within the row, so no row per run
+    and location is ever built.
     """
-    both = F.explode(F.array(F.lit("current"), F.lit("forecast"))).alias("endpoint")
-    expected = (locations.select(both, "name").groupBy("endpoint")
-                .agg(F.array_sort(F.collect_set("name")).alias("expected")))
-    runs = outcomes.select("run_id").distinct().select("run_id", both)
-    succeeded = (outcomes.where(F.col("status") == "success")
-                 .groupBy("run_id", "endpoint").agg(F.collect_set("city").alias("ok")))
-    per_run = runs.join(succeeded, ["run_id", "endpoint"], "left").join(expected, "endpoint", "left")
-    empty = F.array().cast("array<string>")
-    gated = per_run.select(
-        "run_id", "endpoint",
-        F.array_sort(F.array_except(F.coalesce(F.col("expected"), empty),
-                                    F.coalesce(F.col("ok"), empty))).alias("missing"))
-    gated = (gated.withColumn("missing_count", F.size("missing").cast("bigint"))
-             .withColumn("passed", F.col("missing_count") == 0))
-    gate = gated.groupBy("run_id").agg(F.bool_and("passed").alias("gate_passed"))
-    return gated.join(gate, "run_id").select(
-        "run_id", "endpoint", "missing", "missing_count", "passed", "gate_passed")
+    succeeded = F.col("status") == "success"
+    names = locations.select(F.array_sort(F.collect_set("name"))).scalar()
+    per_run = outcomes.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(*(
+        F.collect_set(F.when(succeeded & (F.col("endpoint") == e), F.col("city"))).alias(e)
+        for e in ENDPOINTS))
+    missing = per_run.withColumn("names", names).select(
+        "run_id", *(F.array_except("names", e).alias(e) for e in ENDPOINTS))
+    rows = missing.select(
+        "run_id", (F.size("current") + F.size("forecast") == 0).alias("gate_passed"),
+        F.inline(F.array(*(F.struct(F.lit(e).alias("endpoint"), F.col(e).alias("missing"))
+                           for e in ENDPOINTS))))
+    return rows.select("run_id", "endpoint", "missing",
+                       F.size("missing").cast("bigint").alias("missing_count"),
+                       (F.size("missing") == 0).alias("passed"), "gate_passed")
 
 
 def city_failure_rates(outcomes: DataFrame) -> DataFrame:

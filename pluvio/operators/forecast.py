@@ -90,12 +90,11 @@ def forecast_next24h(stg: DataFrame, as_of) -> DataFrame:
     return next24h_view(peak_flags(forecast_horizon(stg, as_of)))
 
 
-def latest_forecast_vintage(stg: DataFrame) -> DataFrame:
-    """Rows of each city's most recently ingested vintage, repeats kept."""
-    latest = stg.groupBy("city_name").agg(F.max("ingested_at").alias("ingested_at"))
-    return stg.join(latest, ["city_name", "ingested_at"], "left_semi").select(*stg.columns)
-
+def latest_forecast_vintage(stg: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Rows of each city's most recently ingested vintage, repeats kept.
 
-def forecast_next24h_latest_vintage(stg: DataFrame, as_of) -> DataFrame:
-    """Next-24-hours view over each city's latest vintage only."""
-    return next24h_view(peak_flags(forecast_horizon(latest_forecast_vintage(stg), as_of)))
+    ``rows`` may name a part of ``stg`` to choose from; the vintages are those of all of it.
+    """
+    rows = stg if rows is None else rows
+    latest = stg.groupBy("city_name").agg(F.max("ingested_at").alias("ingested_at"))
+    return rows.join(latest, ["city_name", "ingested_at"], "left_semi").select(*rows.columns)

@@ -1,8 +1,8 @@
 """Health checks of every layer, one grouped query per layer for all dates.
 
 Each check returns one row per date of a spine, so a date without any data
-still reports (as FAIL). The spine is generated from the one-row registry
-summary, which also carries the expected locations into every date row.
+still reports (as FAIL). Missing locations are found among one row per
+registry location and date, so only the missing ones are gathered.
 The first matching status wins: FAIL, then WARN, otherwise OK.
 """
 
@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.config import HEALTH_DAYS, parse_date, parse_timestamp
 from pluvio.functions import minutes_between, slug, utc_date
 from pluvio.operators import lake
 
+
 def empty_strings() -> Column:
     """An empty array of strings."""
     return F.array().cast("array<string>")
@@ -27,23 +28,18 @@ def date_range(end_date=None, days: int = HEALTH_DAYS) -> tuple[dt.date, dt.date
     return end - dt.timedelta(days=days - 1), end
 
 
-def registry_summary(locations: DataFrame) -> DataFrame:
-    """One row: registry size, lower-case slugs, and (name, alias) pairs."""
-    return locations.agg(
-        F.count(F.lit(1)).alias("expected"),
-        F.array_sort(F.collect_set(F.lower(slug(F.col("name"))))).alias("expected_slugs"),
-        F.collect_list(F.struct(F.lower(F.col("name")).alias("name"),
-                                F.lower(F.col("owm_query")).alias("alias"),
-                                slug(F.col("name")).alias("slug"),
-                                slug(F.col("owm_query")).alias("alias_slug")))
-        .alias("registry"),
-    )
+def date_spine(locations: DataFrame, end_date=None, days: int = HEALTH_DAYS) -> DataFrame:
+    """One row per date from end_date - days + 1 to end_date, with the registry's size."""
+    start, end = date_range(end_date, days)
+    dates = locations.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+    return dates.withColumn("expected", locations.select(F.count(F.lit(1))).scalar())
 
 
-def date_spine(registry: DataFrame, end_date=None, days: int = HEALTH_DAYS) -> DataFrame:
-    """One row per date from end_date - days + 1 to end_date, with the registry."""
+def location_dates(locations: DataFrame, end_date=None, days: int = HEALTH_DAYS) -> DataFrame:
+    """Each row of ``locations`` once for every date of the spine."""
     start, end = date_range(end_date, days)
-    return registry.select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"), "*")
+    return locations.select("*", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
 
 
 def status(fail: Column, warn: Column) -> Column:
@@ -77,24 +73,24 @@ def health_lake(objects: DataFrame, locations: DataFrame, end_date=None,
     counted = scanned.where((F.col("root") == lake.CANONICAL_ROOT)
                             & _in_dates(F.col("landing_date"), end_date, days))
     is_current = F.col("endpoint") == "current"
-    per_date = counted.groupBy(F.col("landing_date").alias("date")).agg(
-        F.count_if(is_current).alias("current_files"),
-        F.count_if(~is_current).alias("forecast_files"),
-        F.collect_set(F.when(is_current, F.lower(F.col("city")))).alias("current_cities"),
-        F.collect_set(F.when(~is_current, F.lower(F.col("city")))).alias("forecast_cities"),
-    )
-    joined = date_spine(registry_summary(locations), end_date, days).join(per_date, "date", "left")
-
-    def missing(cities: str) -> Column:
-        return F.array_sort(F.array_except(F.col("expected_slugs"),
-                                           F.coalesce(F.col(cities), empty_strings())))
-
-    out = joined.select(
+    found = counted.groupBy(F.col("landing_date").alias("date"), "endpoint",
+                            F.lower(F.col("city")).alias("slug")).agg(F.count(F.lit(1)).alias("n"))
+    files = found.groupBy("date").agg(
+        F.sum(F.when(is_current, F.col("n"))).alias("current_files"),
+        F.sum(F.when(~is_current, F.col("n"))).alias("forecast_files"))
+    names = locations.select(F.lower(slug(F.col("name"))).alias("slug")).dropna().distinct()
+    expected = location_dates(names, end_date, days).withColumn(
+        "endpoint", F.explode(F.array(*map(F.lit, lake.ENDPOINTS))))
+    missing = expected.join(found, ["date", "endpoint", "slug"], "left_anti").groupBy("date").agg(
+        F.array_sort(F.collect_list(F.when(is_current, F.col("slug")))).alias("missing_current"),
+        F.array_sort(F.collect_list(F.when(~is_current, F.col("slug")))).alias("missing_forecast"))
+    out = (date_spine(locations, end_date, days).join(files, "date", "left")
+           .join(missing, "date", "left")).select(
         "date",
         F.coalesce(F.col("current_files"), F.lit(0)).cast("bigint").alias("current_files"),
         F.coalesce(F.col("forecast_files"), F.lit(0)).cast("bigint").alias("forecast_files"),
-        missing("current_cities").alias("missing_current"),
-        missing("forecast_cities").alias("missing_forecast"),
+        F.coalesce("missing_current", empty_strings()).alias("missing_current"),
+        F.coalesce("missing_forecast", empty_strings()).alias("missing_forecast"),
     )
     return out.withColumn("status", status(
         (F.col("current_files") == 0) & (F.col("forecast_files") == 0),
@@ -112,7 +108,7 @@ def health_raw(raw_current: DataFrame, raw_forecast: DataFrame, locations: DataF
     """Per event date: rows and distinct cities in both raw tables."""
     cur = raw_current.where(ts_in_dates(F.col("dt_utc"), end_date, days))
     fc = raw_forecast.where(ts_in_dates(F.col("dt_utc"), end_date, days))
-    spine = date_spine(registry_summary(locations), end_date, days)
+    spine = date_spine(locations, end_date, days)
     joined = (spine.join(_daily_counts(cur, utc_date(F.col("dt_utc")), "current"), "date", "left")
               .join(_daily_counts(fc, utc_date(F.col("dt_utc")), "forecast"), "date", "left"))
     zero = F.lit(0)
@@ -132,7 +128,7 @@ def health_staging(stg_current: DataFrame, locations: DataFrame, end_date=None,
                    days: int = HEALTH_DAYS) -> DataFrame:
     """Per observed date: staged current rows and cities."""
     rows = stg_current.where(_in_dates(F.col("observed_date"), end_date, days))
-    spine = date_spine(registry_summary(locations), end_date, days)
+    spine = date_spine(locations, end_date, days)
     joined = spine.join(_daily_counts(rows, F.col("observed_date"), "stg"), "date", "left")
     out = joined.select(
         "date",
@@ -152,7 +148,7 @@ def health_marts(daily: DataFrame, next24h: DataFrame, comparison: DataFrame,
     """
     d = daily.where(_in_dates(F.col("weather_date"), end_date, days))
     n = next24h.where(_in_dates(F.col("forecast_date"), end_date, days))
-    spine = date_spine(registry_summary(locations), end_date, days)
+    spine = date_spine(locations, end_date, days)
     comparison_rows = comparison.select(F.count(F.lit(1))).scalar()
     joined = (spine.join(_daily_counts(d, F.col("weather_date"), "daily"), "date", "left")
               .join(n.groupBy(F.col("forecast_date").alias("date"))
@@ -219,20 +215,23 @@ def city_coverage(raw_current: DataFrame, raw_forecast: DataFrame, stg_current:
                .unionByName(pairs(fc, utc_date(F.col("dt_utc")), "raw_forecast"))
                .unionByName(staged_pairs)
                .unionByName(staged_pairs.withColumn("layer", F.lit("city_weather_daily")))
-               .where(F.col("city_name").isNotNull())
-               .groupBy("layer", "date")
-               .agg(F.array_sort(F.collect_set("city_name")).alias("cities")))
-    spine = (date_spine(registry_summary(locations), end_date, days)
-             .withColumn("layer", F.explode(F.array(*[F.lit(x) for x in COVERAGE_LAYERS]))))
-    joined = spine.join(present, ["layer", "date"], "left").withColumn(
-        "cities", F.coalesce(F.col("cities"), empty_strings()))
-    lowered = F.transform(F.col("cities"), lambda c: F.lower(c))
-    absent = F.filter(F.col("registry"), lambda r: ~(
-        F.array_contains(lowered, r["name"])
-        | F.coalesce(F.array_contains(lowered, r["alias"]), F.lit(False))))
-    out = joined.select(
-        "date", "layer", "cities",
-        F.array_sort(F.transform(absent, lambda r: r["name"])).alias("missing"))
+               .where(F.col("city_name").isNotNull()).distinct())
+    cities = present.groupBy("layer", "date").agg(
+        F.array_sort(F.collect_list("city_name")).alias("cities"))
+    layers = F.explode(F.array(*map(F.lit, COVERAGE_LAYERS)))
+    expected = location_dates(
+        locations.select(F.lower("name").alias("name"), F.lower("owm_query").alias("alias"))
+        .where(F.col("name").isNotNull()), end_date, days).withColumn("layer", layers)
+    absent = expected
+    for known_as in ("name", "alias"):
+        absent = absent.join(present.select("layer", "date", F.lower("city_name").alias(known_as)),
+                             ["layer", "date", known_as], "left_anti")
+    missing = absent.groupBy("layer", "date").agg(
+        F.array_sort(F.collect_list("name")).alias("missing"))
+    out = (date_spine(locations, end_date, days).withColumn("layer", layers)
+           .join(cities, ["layer", "date"], "left").join(missing, ["layer", "date"], "left")
+           .select("date", "layer", F.coalesce("cities", empty_strings()).alias("cities"),
+                   F.coalesce("missing", empty_strings()).alias("missing")))
     return out.withColumn("status", status(F.size("cities") == 0, F.size("missing") > 0))
 
 
@@ -262,5 +261,5 @@ def health_summary(stage_statuses: DataFrame, stages: list[str] | None = None) -
         F.col("fail_dates").cast("bigint"), healthy.alias("healthy"),
         F.when(~healthy, repair).alias("repair"),
         F.when(~healthy, order).cast("bigint").alias("repair_order"))
-    overall = out.select(F.bool_and("healthy")).scalar()
-    return out.withColumn("overall_healthy", overall)
+    # At most one row per stage is left here.
+    return out.withColumn("overall_healthy", F.bool_and("healthy").over(Window.partitionBy()))

@@ -76,21 +76,29 @@ def check_range(stg_current: DataFrame, min_temp: float = TEMP_MIN,
 
 
 def quality_suite(models: dict[str, DataFrame]) -> DataFrame:
-    """The twenty declared tests: failures and pass flag per test."""
+    """The twenty declared tests: failures and pass flag per test.
+
+    Each model is read once. The comparison is first grouped by city, which
+    also tells the names that occur twice.
+    """
     parts = []
-    for name, cols in NOT_NULL.items():
-        counts = null_counts(models[name], name, cols)
-        parts.append(counts.select("model", "column_name", F.lit("not_null").alias("test"),
-                                   F.col("null_rows").alias("failures")))
-    dupes = check_unique(models["city_comparison"], "city_name")
-    parts.append(dupes.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("city_comparison").alias("model"), F.lit("city_name").alias("column_name"),
-        F.lit("unique").alias("test"), "failures"))
-    outside = check_accepted_values(models["city_weather_daily"], "dominant_weather")
-    parts.append(outside.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
-        F.lit("city_weather_daily").alias("model"),
-        F.lit("dominant_weather").alias("column_name"),
-        F.lit("accepted_values").alias("test"), "failures"))
-    suite = reduce(DataFrame.unionByName, parts)
-    return suite.select("model", "column_name", "test", F.col("failures").cast("bigint"),
-                        (F.col("failures") == 0).alias("passed"))
+    for name, columns in NOT_NULL.items():
+        rows = models[name]
+        tests = [(c, "not_null", F.count_if(F.col(c).isNull())) for c in columns]
+        if name == "city_weather_daily":
+            category = F.col("dominant_weather")
+            tests.append(("dominant_weather", "accepted_values",
+                          F.count_if(~category.isin(*ACCEPTED_CATEGORIES))))
+        if name == "city_comparison":
+            city = F.col("city_name")
+            rows = rows.groupBy(city).agg(
+                F.count(F.lit(1)).alias("n"),
+                *(F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in columns))
+            tests = [(c, "not_null", F.sum(f"{c}_nulls")) for c in columns]
+            tests.append(("city_name", "unique", F.count_if(city.isNotNull() & (F.col("n") > 1))))
+        found = rows.agg(*(failures.alias(f"t{i}") for i, (_, _, failures) in enumerate(tests)))
+        parts.append(found.select(F.lit(name).alias("model"), F.inline(F.array(*(
+            F.struct(F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                     F.coalesce(f"t{i}", F.lit(0)).cast("bigint").alias("failures"))
+            for i, (column, test, _) in enumerate(tests))))))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)

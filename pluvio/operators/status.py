@@ -14,7 +14,7 @@ from pluvio.config import STATUS_DAYS, parse_date
 from pluvio.functions import slug, utc_date
 from pluvio.operators import lake
 from pluvio.operators.health import (
-    _in_dates, date_spine, empty_strings, registry_summary, ts_in_dates,
+    _in_dates, date_spine, empty_strings, location_dates, ts_in_dates,
 )
 
 
@@ -53,32 +53,35 @@ def status_matrix(presence: DataFrame, locations: DataFrame, end_date=None,
 
     A location is found under its name's slug or its alias's slug.
     """
-    per_date = presence.groupBy("date").agg(
-        F.collect_set(F.when(F.col("lake_current"), F.col("city_slug"))).alias("cur"),
-        F.collect_set(F.when(F.col("lake_forecast"), F.col("city_slug"))).alias("fc"),
-        F.collect_set(F.when(F.col("in_mart"), F.col("city_slug"))).alias("mart"),
-        F.sum("raw_rows").alias("raw_rows"))
-    joined = date_spine(registry_summary(locations), end_date, days).join(per_date, "date", "left")
-
-    def absent(found: str):
-        have = F.coalesce(F.col(found), empty_strings())
-        return F.filter(F.col("registry"), lambda r: ~(
-            F.array_contains(have, r["slug"])
-            | F.coalesce(F.array_contains(have, r["alias_slug"]), F.lit(False))))
-
-    cur_n = F.size(F.coalesce(F.col("cur"), empty_strings()))
-    fc_n = F.size(F.coalesce(F.col("fc"), empty_strings()))
-    mart_n = F.size(F.coalesce(F.col("mart"), empty_strings())).cast("bigint")
-    raw_rows = F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint")
+    held = location_dates(
+        locations.select(slug(F.col("name")).alias("slug"), slug(F.col("owm_query")).alias("alias"))
+        .where(F.col("slug").isNotNull()), end_date, days)
+    layers = ["lake_current", "lake_forecast", "in_mart"]
+    for known_as in ("slug", "alias"):
+        found = presence.select("date", F.col("city_slug").alias(known_as),
+                                *(F.col(c).alias(f"{c}_by_{known_as}") for c in layers))
+        held = held.join(found, ["date", known_as], "left")
+
+    def lacks(layer: str):
+        return ~(F.coalesce(f"{layer}_by_slug", F.lit(False))
+                 | F.coalesce(f"{layer}_by_alias", F.lit(False)))
+
+    gaps = held.groupBy("date").agg(
+        F.count_if(lacks("lake_current") | lacks("lake_forecast")).alias("lake_gaps"),
+        F.array_sort(F.collect_list(F.when(lacks("in_mart"), F.col("slug")))).alias("missing"))
+    named = F.col("city_slug").isNotNull()
+    counts = presence.groupBy("date").agg(
+        *(F.count_if(F.col(c) & named).alias(c) for c in layers), F.sum("raw_rows").alias("raw_rows"))
+    joined = (date_spine(locations, end_date, days).join(counts, "date", "left")
+              .join(gaps, "date", "left").fillna(0))
+    current, forecast, raw_rows = F.col("lake_current"), F.col("lake_forecast"), F.col("raw_rows")
     return joined.select(
         "date",
-        cur_n.cast("bigint").alias("lake_current_cities"),
-        fc_n.cast("bigint").alias("lake_forecast_cities"),
-        ((F.size(absent("cur")) == 0) & (F.size(absent("fc")) == 0)).alias("lake_ok"),
-        ((cur_n + fc_n) > 0).alias("lake_any"),
-        raw_rows.alias("raw_rows"), (raw_rows > 0).alias("raw_ok"),
-        mart_n.alias("mart_cities"), (mart_n >= F.col("expected")).alias("mart_ok"),
-        F.array_sort(F.transform(absent("mart"), lambda r: r["slug"])).alias("missing_from_mart"),
+        current.alias("lake_current_cities"), forecast.alias("lake_forecast_cities"),
+        (F.col("lake_gaps") == 0).alias("lake_ok"), (current + forecast > 0).alias("lake_any"),
+        "raw_rows", (raw_rows > 0).alias("raw_ok"),
+        F.col("in_mart").alias("mart_cities"), (F.col("in_mart") >= F.col("expected")).alias("mart_ok"),
+        F.coalesce("missing", empty_strings()).alias("missing_from_mart"),
     )
 
 

@@ -89,14 +89,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     projection, so a body is only ever parsed with its endpoint's probes.
     """
     endpoint = F.col("endpoint")
-    parts = []
-    for name, rule in (("current", current_reason), ("forecast", forecast_reason)):
-        rows = responses.where(endpoint == name)
-        reason, _ = rule(F.col("body"))
-        parts.append(rows.withColumn("reason", F.when(F.col("http_status") == 200, reason)))
-    other = responses.where(~endpoint.isin("current", "forecast") | endpoint.isNull())
-    parts.append(other.withColumn("reason", F.lit(None).cast("string")))
-    classified = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    answered = F.col("http_status") == 200
+    current, forecast = current_reason(F.col("body"))[0], forecast_reason(F.col("body"))[0]
+    classified = (
+        responses.where(endpoint == "current").withColumn("reason", F.when(answered, current))
+        .unionByName(responses.where(~endpoint.eqNullSafe("current")).withColumn(
+            "reason", F.when(answered & (endpoint == "forecast"), forecast))))
     status = F.col("http_status")
     reason = F.col("reason")
     kind = (F.when(status.isNull(), "transport")

@@ -8,14 +8,12 @@ warehouse state.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from pluvio import schemas
 from pluvio.config import parse_date
-from pluvio.functions import utc_date
 from pluvio.operators import daily, flatten, lake, staging
 from pluvio.session import ensure_utc, fresh_subdir
 from pluvio.sources import tables, warehouse
@@ -123,10 +121,7 @@ def _upsert(spark: SparkSession, tables_dir: str, endpoint: str, date, warehouse
         refused = flatten.quarantine_payloads(landed.where(F.col("endpoint") == "current"))
         refused.write.mode("append").parquet(f"{out}/quarantine")
     # Only the days holding merged keys are read and rewritten.
-    days = source.select(utc_date(F.col("dt_utc")).alias(warehouse.PARTITION)).distinct()
-    target = warehouse.read_raw(spark, path, schema).withColumn(
-        warehouse.PARTITION, utc_date(F.col("dt_utc")))
-    touched = target.join(days, warehouse.PARTITION, "left_semi").drop(warehouse.PARTITION)
+    touched = warehouse.read_days(spark, path, schema, warehouse.days_of(source))
     merged = warehouse.stage_copy(spark, merge_rows(touched, source, columns), out)
     warehouse.overwrite_days(merged, path)
     return warehouse.read_raw(spark, path, schema)
@@ -188,9 +183,7 @@ def daily_incremental_refresh(spark: SparkSession, tables_dir: str, date=None,
     new_rows = warehouse.stage_copy(
         spark, flatten.flatten_current(landed).drop("object_key"), out)
     warehouse.append_raw(new_rows, raw_path)
-    days = new_rows.select(utc_date(F.col("dt_utc")).alias(warehouse.PARTITION)).distinct()
-    raw = spark.read.parquet(raw_path).join(days, warehouse.PARTITION, "left_semi")
-    raw = raw.select([F.col(f.name).cast(f.dataType) for f in schemas.RAW_CURRENT.fields])
+    raw = warehouse.read_days(spark, raw_path, schemas.RAW_CURRENT, warehouse.days_of(new_rows))
     refreshed = warehouse.stage_copy(spark, _daily_for(raw), out)
     (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("weather_date").parquet(daily_path))

@@ -75,7 +75,11 @@ def latest_forecast_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_next24h_latest_vintage(spark: SparkSession, tables_dir: str,
                                     as_of=None) -> DataFrame:
-    return forecast.forecast_next24h_latest_vintage(staged_forecast(spark, tables_dir), as_of)
+    """The next-24-hours view over each city's latest vintage only."""
+    ensure_utc(spark)
+    latest = forecast.latest_forecast_vintage(staged_forecast(spark, tables_dir),
+                                              _horizon_rows(spark, tables_dir, as_of))
+    return forecast.next24h_view(forecast.peak_flags(latest))
 
 
 def latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def models_from_raw(raw_current: DataFrame, raw_forecast: DataFrame,
     stg_c = staging.stg_current(raw_current)
     stg_f = staging.stg_forecast(raw_forecast)
     latest = comparison.latest_observation(stg_c)
-    horizon = forecast.forecast_horizon(stg_f, as_of)
+    horizon = forecast.forecast_horizon(
+        staging.stg_forecast(forecast.raw_in_horizon(raw_forecast, as_of)), as_of)
     return {
         "stg_current": stg_c,
         "stg_forecast": stg_f,

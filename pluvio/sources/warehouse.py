@@ -8,6 +8,7 @@ the day partitions they produce (dynamic partition overwrite).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,22 @@ def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def days_of(rows: DataFrame) -> list[dt.date | None]:
+    """The distinct UTC days of raw rows: one small value for each day, never a row."""
+    return [r[0] for r in rows.select(utc_date(F.col("dt_utc"))).distinct().collect()]
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType,
+              days: list[dt.date | None]) -> DataFrame:
+    """The rows of some days of a raw table; other days' folders are not opened."""
+    day = F.col(PARTITION)
+    wanted = day.isin([d for d in days if d is not None])
+    if None in days:
+        wanted |= day.isNull()
+    rows = spark.read.parquet(path).where(wanted)
+    return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def stage_copy(spark: SparkSession, rows: DataFrame, work_dir: str) -> DataFrame:
     """Write rows to a fresh folder under ``work_dir`` and read them back.
 

@@ -22,10 +22,7 @@ def _refresh_batch(spark: SparkSession, log: str, table: str, work: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(warehouse.PARTITION, utc_date(F.col("dt_utc")))
         write_batch(rows, log, batch_id, [warehouse.PARTITION])
-        days = rows.select(warehouse.PARTITION).distinct()
-        touched = spark.read.parquet(log).join(days, warehouse.PARTITION, "left_semi")
-        raw = touched.select([F.col(f.name).cast(f.dataType)
-                              for f in schemas.RAW_CURRENT.fields])
+        raw = warehouse.read_days(spark, log, schemas.RAW_CURRENT, warehouse.days_of(batch))
         refreshed = warehouse.stage_copy(
             spark, daily.city_weather_daily(staging.stg_current(raw)), work)
         (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -23,10 +23,10 @@ def _outcome_batch(spark: SparkSession, locations: DataFrame, work: str, table:
     def process(batch: DataFrame, batch_id: int) -> None:
         log = f"{work}/responses"
         write_batch(batch, log, batch_id, ["run_id"])
-        runs = batch.select("run_id").distinct()
-        touched = spark.read.parquet(log).join(runs, "run_id", "left_semi")
-        responses = touched.select([F.col(f.name).cast(f.dataType)
-                                    for f in schemas.API_RESPONSES.fields])
+        # One id for each run; naming them keeps other runs' folders closed.
+        runs = [r[0] for r in batch.select("run_id").distinct().collect()]
+        responses = (spark.read.schema(schemas.API_RESPONSES).parquet(log)
+                     .where(F.col("run_id").isin(runs)).select(*schemas.API_RESPONSES.fieldNames()))
         endpoints = warehouse.stage_copy(spark, extraction.endpoint_outcomes(responses), work)
         per_city = extraction.combine_endpoints(endpoints).drop("started_at")
         (per_city.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
