@@ -25,16 +25,10 @@ def _warehouse_dir(spark: SparkSession, warehouse_dir: str | None, name: str) ->
     return warehouse_dir.rstrip("/") if warehouse_dir else fresh_subdir(spark, name)
 
 
-def raw_table(spark: SparkSession, tables_dir: str, warehouse_dir: str, endpoint: str,
-              seed: bool = True) -> str:
-    """Path of the partitioned raw table.
-
-    With ``seed``, a table that does not exist yet starts as a copy of the
-    tables folder's raw table; otherwise the first append creates it.
-    """
-    name = "raw_current" if endpoint == "current" else "raw_forecast"
-    path = f"{warehouse_dir}/{name}"
-    if seed and not warehouse.path_exists(spark, path):
+def raw_table(spark: SparkSession, tables_dir: str, warehouse_dir: str, endpoint: str) -> str:
+    """Path of the partitioned raw table, which starts as a copy of the tables folder's."""
+    path = f"{warehouse_dir}/raw_{endpoint}"
+    if not warehouse.path_exists(spark, path):
         source = (tables.raw_current if endpoint == "current" else tables.raw_forecast)(
             spark, tables_dir)
         warehouse.append_raw(source, path)
@@ -45,31 +39,39 @@ def _schema(endpoint: str):
     return schemas.RAW_CURRENT if endpoint == "current" else schemas.RAW_FORECAST
 
 
-def _landed(objects: DataFrame, date) -> DataFrame:
-    """Objects chosen by the root merge and landed on ``date``."""
-    return lake.chosen_objects(objects, date)
-
-
 def load_landing_date(spark: SparkSession, tables_dir: str, date=None, dry_run: bool = False,
                       warehouse_dir: str | None = None) -> DataFrame:
-    """Flatten every payload landed on ``date`` into the raw tables.
+    """Flatten every payload landed on ``date`` into the raw tables, as :func:`load_objects`."""
+    ensure_utc(spark)
+    landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir), parse_date(date))
+    return load_objects(landed, _warehouse_dir(spark, warehouse_dir, "load"), dry_run)
+
+
+def load_whole_lake(spark: SparkSession, tables_dir: str, dry_run: bool = False,
+                    warehouse_dir: str | None = None) -> DataFrame:
+    """The backfill: every landed date at once, as :func:`load_objects`."""
+    ensure_utc(spark)
+    landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir))
+    return load_objects(landed, _warehouse_dir(spark, warehouse_dir, "load"), dry_run)
+
+
+def load_objects(landed: DataFrame, out: str, dry_run: bool = False) -> DataFrame:
+    """Flatten lake objects into the raw tables under ``out``.
 
     Returns one row per endpoint with files read, files refused and rows
     appended. Rejected files go to a quarantine table with their reasons.
-    Loading the same date twice appends its rows twice, as an append-only
-    load does; use the upsert jobs to replace instead.
+    Without objects no table is written. Loading the same objects twice appends
+    their rows twice, as an append-only load does; use the upsert jobs to
+    replace instead.
     """
-    ensure_utc(spark)
-    day = parse_date(date)
-    out = _warehouse_dir(spark, warehouse_dir, "load")
-    landed = _landed(tables.lake_objects(spark, tables_dir), day)
+    spark = landed.sparkSession
     if not dry_run:
         landed = warehouse.stage_copy(spark, landed.drop("year", "month", "day"), out)
     files = landed.groupBy("endpoint").agg(F.count(F.lit(1)).alias("files"))
     refused = flatten.quarantine_payloads(landed)
     rejected = refused.groupBy("endpoint").agg(F.count(F.lit(1)).alias("rejected"))
     appended = {}
-    for endpoint in ["current", "forecast"]:
+    for endpoint in lake.ENDPOINTS if not landed.isEmpty() else []:
         rows = (flatten.flatten_current if endpoint == "current" else flatten.flatten_forecast)(
             landed).drop("object_key")
         if dry_run:
@@ -77,12 +79,11 @@ def load_landing_date(spark: SparkSession, tables_dir: str, date=None, dry_run:
             continue
         seen = Observation(f"appended_{endpoint}")
         observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-        path = raw_table(spark, tables_dir, out, endpoint, seed=False)
-        warehouse.append_raw(observed, path)
+        warehouse.append_raw(observed, f"{out}/raw_{endpoint}")
         appended[endpoint] = int(seen.get.get("rows", 0) or 0)
-    if not dry_run:
-        refused.withColumn("landing_date", F.lit(day)).write.mode("append") \
-            .parquet(f"{out}/quarantine")
+    if appended and not dry_run:
+        (refused.join(landed.select("object_key", "landing_date").distinct(), "object_key")
+         .write.mode("append").parquet(f"{out}/quarantine"))
     counts = spark.createDataFrame(
         [(e, n) for e, n in appended.items()], "endpoint string, rows_appended bigint")
     spine = spark.createDataFrame([("current",), ("forecast",)], "endpoint string")
@@ -114,7 +115,7 @@ def _upsert(spark: SparkSession, tables_dir: str, endpoint: str, date, warehouse
     schema = _schema(endpoint)
     columns = schema.fieldNames()
     path = raw_table(spark, tables_dir, out, endpoint)
-    landed = _landed(tables.lake_objects(spark, tables_dir), parse_date(date))
+    landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir), parse_date(date))
     flat = (flatten.flatten_current if endpoint == "current" else flatten.flatten_forecast)(landed)
     source = warehouse.stage_copy(spark, flat.drop("object_key"), out)
     if endpoint == "current":
@@ -179,7 +180,7 @@ def daily_incremental_refresh(spark: SparkSession, tables_dir: str, date=None,
     if not warehouse.path_exists(spark, daily_path):
         start = _daily_for(warehouse.read_raw(spark, raw_path, schemas.RAW_CURRENT))
         start.write.partitionBy("weather_date").parquet(daily_path)
-    landed = _landed(tables.lake_objects(spark, tables_dir), parse_date(date))
+    landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir), parse_date(date))
     new_rows = warehouse.stage_copy(
         spark, flatten.flatten_current(landed).drop("object_key"), out)
     warehouse.append_raw(new_rows, raw_path)
