@@ -34,6 +34,8 @@ IMPLIED_ENDS = {
     "option": ("option", "select"), "body": ("head", "html"),
 }
 IMPLIED_ENDS = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in IMPLIED_ENDS.items()}
+#: What may stand in a head. Any other tag, and any text that isn't blank, ends it.
+HEAD_ONLY = frozenset("title meta link style script base noscript template noframes".split())
 #: Text outside these doesn't end an open paragraph.
 _PARAGRAPH_SCOPE = frozenset("table td th button object".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -67,6 +69,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag not in HEAD_ONLY:
+            self._end_head()
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
@@ -87,8 +91,13 @@ class TreeBuilder(HTMLParser):
         if found:
             del self.open[found:]
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":  # browsers read </br> as a line break
+            self._end_head()
             self.open[-1].children.append(Element("br", {}))
             return
         for i in range(len(self.open) - 1, 0, -1):
@@ -99,6 +108,8 @@ class TreeBuilder(HTMLParser):
                 return  # a stray end tag doesn't leave its cell
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

@@ -107,6 +107,15 @@ def test_pages_as_text(html, text):
     assert html_text.page_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<head><title>t</title><h1>A</h1><p>text", "A\n\ntext"),
+    ("<html><head>\n<meta charset=utf-8><title>t</title>\n plain text", "plain text"),
+    ("<head><noscript><p>no</p></noscript><template><p>no</p></template><style>x</style><p>yes", "yes"),
+])
+def test_content_ends_an_open_head(html, text):
+    assert html_text.page_text(html) == text
+
+
 def test_missing_pages_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id bigint, html string")
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {1: "", 2: "x"}
