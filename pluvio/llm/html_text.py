@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from pluvio.llm.arrow import map_rows, text_or_empty
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title datalist svg math iframe object "
-                   "audio video canvas select textarea".split())
+UNSEEN = frozenset("head script style template noscript title datalist iframe object "
+                   "audio video canvas".split())
+#: Parts of drawings and formulas that describe them or are only used by other parts.
+UNSEEN_IN = {"svg": frozenset("defs metadata desc symbol clippath mask marker pattern".split()),
+             "math": frozenset("annotation annotation-xml mphantom".split())}
 #: Blocks with a blank line around them, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | frozenset("html body div section article aside main nav header footer address form "
                             "fieldset legend li dt dd tr caption figcaption details summary "
                             "thead tbody tfoot center".split())
+#: These start a new line too, but may stand in a paragraph: choices, and the labels of a drawing.
+LINES = BLOCKS | {"option", "optgroup", "text"}
 #: An opening tag ends the open elements named first, up to the nearest one named second.
 IMPLIED_ENDS = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
@@ -31,7 +36,7 @@ IMPLIED_ENDS = {
     "thead": ("thead tbody tfoot tr td th caption", "table"),
     "tbody": ("thead tbody tfoot tr td th caption", "table"),
     "tfoot": ("thead tbody tfoot tr td th caption", "table"),
-    "option": ("option", "select"), "body": ("head", "html"),
+    "option": ("option", "select"), "optgroup": ("option optgroup", "select"), "body": ("head", "html"),
 }
 IMPLIED_ENDS = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in IMPLIED_ENDS.items()}
 #: What may stand in a head. Any other tag, and any text that isn't blank, ends it.
@@ -49,13 +54,14 @@ DEEPEST = 40
 class Element:
     """A node of the page: its tag, whether it shows, and its children in order."""
 
-    __slots__ = ("tag", "shown", "start", "children")
+    __slots__ = ("tag", "shown", "start", "label", "children")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag = tag
         self.shown = not (tag in UNSEEN or "hidden" in attributes
                           or _HIDDEN.search(attributes.get("style") or ""))
         self.start = attributes.get("start")
+        self.label = attributes.get("label") if tag in ("option", "optgroup") else None
         self.children: list[Element | str] = []
 
 
@@ -67,6 +73,9 @@ class TreeBuilder(HTMLParser):
         self.open = [Element("html", {})]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "textarea":  # browsers show tags in it as they are written
+            self.open[-1].children.append(self.get_starttag_text())
+            return
         if tag == "html":
             return
         if tag not in HEAD_ONLY:
@@ -76,6 +85,9 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self._close({"p"}, _PARAGRAPH_SCOPE)
         element = Element(tag, dict(attributes))
+        for outer, unseen in UNSEEN_IN.items():
+            if tag in unseen and any(e.tag == outer for e in self.open):
+                element.shown = False
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -95,7 +107,16 @@ class TreeBuilder(HTMLParser):
         if self.open[-1].tag == "head":
             self.open.pop()
 
+    def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        written = self.open[-1].tag == "textarea"
+        self.handle_starttag(tag, attributes)
+        if not written:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
+        if self.open[-1].tag == "textarea" and tag != "textarea":
+            self.open[-1].children.append(f"</{tag}>")
+            return
         if tag == "br":  # browsers read </br> as a line break
             self._end_head()
             self.open[-1].children.append(Element("br", {}))
@@ -179,11 +200,14 @@ def render(root: Element, depth: int = 0) -> list[str]:
                 page.line = lines[-1]
             page.end_line(True)
         else:
-            if node.tag in BLOCKS:
+            if node.tag in LINES:
                 page.end_line(node.tag in SPACED)
                 work.append((None, node.tag, False))
-            kept = kept or node.tag == "pre"
-            work += [(child, "", kept) for child in reversed(node.children)]
+            kept = kept or node.tag in ("pre", "textarea")
+            children = node.children
+            if node.label:  # shown instead of a choice's text, or above a group of choices
+                children = [node.label] if node.tag == "option" else [node.label, *children]
+            work += [(child, "", kept) for child in reversed(children)]
     return page.finish()
 
 

@@ -116,6 +116,19 @@ def test_content_ends_an_open_head(html, text):
     assert html_text.page_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
+     "<annotation>x=2</annotation></semantics></math> holds.", "So x=2 holds."),
+    ("<p>See<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><metadata>no</metadata>"
+     "<text>north</text><text>south</text></svg></p><desc>yes</desc>", "See\nnorth\nsouth\n\nyes"),
+    ("<p>Note: <textarea>a  &amp; <b>b</b><br/>\n c</textarea>", "Note: a  & <b>b</b><br/>\n c"),
+    ("<select><option>red<option label=green>g<optgroup label=Dark><option>black</select>",
+     "red\ngreen\nDark\nblack"),
+])
+def test_formulas_drawings_and_fields_are_shown(html, text):
+    assert html_text.page_text(html) == text
+
+
 def test_missing_pages_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id bigint, html string")
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {1: "", 2: "x"}
