@@ -1,7 +1,7 @@
 """Identify the language of a text by the languages that know its n-grams.
 
-All languages share one Bloom filter whose slots hold a bit for each language.
-Looking up an n-gram combines its slots with a bitwise and, which
+Up to 64 languages share a Bloom filter whose slots hold a bit for each language; more
+languages take more filters. Looking up an n-gram combines its slots with a bitwise and, which
 leaves the bits of all languages that contain it. A text's
 language is the one with the most n-grams, after taking off those that the
 filter would report by chance.
@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import keep_rows, map_rows, text_or_empty
-from pluvio.llm.letters import SPACE, fold, held_out, sampled
+from pluvio.llm.letters import SPACE, fold, held_out, label_counts, sampled
 
 UNDETERMINED = "und"
 SLOT_BITS = 20
+#: Languages in one filter: the bits of its slots.
+SHARING = 64
 #: Odd multipliers: four to hash the letters of an n-gram, then one for each slot.
 _LETTERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _SLOTS = np.array([0x165667B1, 0xD3A2646D], np.uint32)
@@ -36,58 +38,65 @@ def ngram_hashes(letters: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def repeated_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur at least twice in the texts, and their share of all n-grams."""
+    letters, _ = fold(texts)
+    found = ngram_hashes(letters)[letters != SPACE]
+    grams, counts = np.unique(found, return_counts=True)
+    return grams[counts > 1], counts[counts > 1] / max(len(found), 1)
+
+
 class LanguageFilters:
-    """The shared filter of all languages, at most 64."""
+    """The filters of all languages, each shared by up to 64 of them."""
 
-    def __init__(self, languages: list[str], slots: np.ndarray):
+    def __init__(self, languages: list[str], slots: list[np.ndarray]):
         self.languages, self.slots = languages, slots
-        filled = [float(((slots >> slots.dtype.type(i)) & slots.dtype.type(1)).mean())
-                  for i in range(len(languages))]
+        filled = [float(((own >> own.dtype.type(i)) & own.dtype.type(1)).mean())
+                  for own, names in zip(slots, batched(languages, SHARING)) for i in range(len(names))]
         #: The chance that a language seems to hold an n-gram that it doesn't.
         self.chance = np.array([f ** len(_SLOTS) for f in filled])
 
     @staticmethod
-    def fit(texts: list[str], languages: list[str]) -> LanguageFilters:
-        """Learn each language's n-grams from example texts.
+    def fit(ngrams: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageFilters:
+        """Build the filters from each language's :func:`repeated_ngrams`.
 
-        An n-gram belongs to a language if it occurs there at least twice
-        and at least a fifth as often as in the language that uses it most.
+        An n-gram belongs to a language if it is repeated there and at least
+        a fifth as often as in the language that uses it most.
         """
-        names = sorted(set(languages))
-        if len(names) > 64:
-            raise ValueError("a filter holds at most 64 languages")
-        kind = np.uint8 if len(names) <= 8 else np.uint64
-        slots = np.zeros(1 << SLOT_BITS, kind)
-        grams = []
-        for name in names:
-            letters, _ = fold([t for t, own in zip(texts, languages) if own == name])
-            found = ngram_hashes(letters)[letters != SPACE]
-            grams.append((*np.unique(found, return_counts=True), max(len(found), 1)))
-        every = np.unique(np.concatenate([g for g, _, _ in grams])) if grams else np.zeros(0)
-        rates = np.zeros((len(names), len(every)))
-        for i, (own, counts, total) in enumerate(grams):
-            rates[i, np.searchsorted(every, own)] = np.where(counts > 1, counts / total, 0)
-        most = rates.max(axis=0, initial=0)
-        for i in range(len(names)):
-            known = every[(rates[i] > 0) & (rates[i] >= 0.2 * most)].astype(np.uint32)
-            for multiplier in _SLOTS:
-                slots[(known * multiplier) >> np.uint32(32 - SLOT_BITS)] |= kind(1 << i)
-        return LanguageFilters(names, slots)
+        names = sorted(ngrams)
+        every = np.unique(np.concatenate([np.zeros(0, np.uint32), *(grams for grams, _ in ngrams.values())]))
+        most = np.zeros(len(every))
+        for grams, rates in ngrams.values():
+            at = np.searchsorted(every, grams)
+            most[at] = np.maximum(most[at], rates)
+        filters = []
+        for some in batched(names, SHARING):
+            kind = np.uint8 if len(some) <= 8 else np.uint64
+            slots = np.zeros(1 << SLOT_BITS, kind)
+            for i, name in enumerate(some):
+                grams, rates = ngrams[name]
+                known = grams[rates >= 0.2 * most[np.searchsorted(every, grams)]]
+                for multiplier in _SLOTS:
+                    slots[(known * multiplier) >> np.uint32(32 - SLOT_BITS)] |= kind(1 << i)
+            filters.append(slots)
+        return LanguageFilters(names, filters)
 
     def shares(self, letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each text its n-grams, and the share of them that each language knows."""
         hashes = ngram_hashes(letters)
-        known = self.slots[(hashes * _SLOTS[0]) >> np.uint32(32 - SLOT_BITS)]
-        for multiplier in _SLOTS[1:]:
-            known &= self.slots[(hashes * multiplier) >> np.uint32(32 - SLOT_BITS)]
+        places = [(hashes * multiplier) >> np.uint32(32 - SLOT_BITS) for multiplier in _SLOTS]
         counted = letters != SPACE
         total = np.add.reduceat(counted, starts, dtype=np.int64)
-        known *= counted
-        hits = np.stack([np.add.reduceat((known >> known.dtype.type(i)) & known.dtype.type(1),
-                                         starts, dtype=np.int64)
-                         for i in range(len(self.languages))], axis=1)
+        hits = []
+        for slots, names in zip(self.slots, batched(self.languages, SHARING)):
+            known = slots[places[0]]
+            for place in places[1:]:
+                known &= slots[place]
+            known *= counted
+            hits += [np.add.reduceat((known >> known.dtype.type(i)) & known.dtype.type(1),
+                                     starts, dtype=np.int64) for i in range(len(names))]
         some = np.maximum(total, 1)[:, None]
-        return total, np.clip((hits / some - self.chance) / (1 - self.chance + 1e-9), 0, 1)
+        return total, np.clip((np.stack(hits, axis=1) / some - self.chance) / (1 - self.chance + 1e-9), 0, 1)
 
     def identify(self, texts: list[str]) -> list[tuple[str, float]]:
         """The language of each text and the share of n-grams that it knows."""
@@ -111,8 +120,26 @@ def fit_filters(docs: DataFrame, docs_per_language: int = 1000, id_col: str = "d
                        F.col(lang_col).alias("lang"))
     usable = rows.where(~held_out(F.col("id")) & F.col("lang").isNotNull()
                         & F.col("text").isNotNull())
-    chosen = sampled(usable, F.col("id"), "lang", docs_per_language).select("text", "lang").collect()
-    return LanguageFilters.fit([r["text"] for r in chosen], [r["lang"] for r in chosen])
+    ngrams = {}
+    for counts in _lots(label_counts(usable, "lang"), docs_per_language):
+        texts: dict[str, list[str]] = {name: [] for name in counts}
+        for row in sampled(usable, F.col("id"), "lang", docs_per_language, counts).select("text", "lang").collect():
+            texts[row["lang"]].append(row["text"])
+        ngrams |= {name: repeated_ngrams(own) for name, own in texts.items() if own}
+    return LanguageFilters.fit(ngrams)
+
+
+def _lots(counts: dict[str, int], docs_per_language: int) -> Iterator[dict[str, int]]:
+    """The languages in lots with as many examples as 64 full ones, so that only so many texts are held at a time."""
+    lot, docs = {}, 0
+    for name, count in sorted(counts.items()):
+        lot[name] = count
+        docs += min(count, docs_per_language)
+        if docs >= SHARING * docs_per_language:
+            yield lot
+            lot, docs = {}, 0
+    if lot:
+        yield lot
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",

@@ -30,14 +30,23 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def sampled(rows: DataFrame, key: Column, label: str, per_label: int) -> DataFrame:
+def label_counts(rows: DataFrame, label: str) -> dict:
+    """How many rows each label has."""
+    return {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+
+
+def sampled(rows: DataFrame, key: Column, label: str, per_label: int, counts: dict | None = None) -> DataFrame:
     """About ``per_label`` rows of each label, chosen evenly by a hash of the key.
 
-    Only labels are counted first; the counts are as few as the labels.
+    Only labels are counted first; the counts are as few as the labels. With ``counts``
+    (from :func:`label_counts`) only its labels are sampled.
     """
-    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    if counts is None:
+        counts = label_counts(rows, label)
     share = F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1_000_000)) / 1_000_000
-    chosen = F.lit(False)
+    # One list for all rare labels keeps the condition flat, however many there are.
+    chosen = F.col(label).isin([value for value, count in counts.items() if count <= per_label])
     for value, count in sorted(counts.items()):
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (share < per_label / count))
+        if count > per_label:
+            chosen = chosen | ((F.col(label) == F.lit(value)) & (share < per_label / count))
     return rows.where(chosen)

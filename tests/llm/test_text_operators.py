@@ -78,6 +78,20 @@ def test_languages_on_held_out_rows(spark):
     assert language.identify_languages(nothing, language.fit_filters(nothing)).count() == 0
 
 
+def test_more_languages_than_a_filter_holds(spark):
+    random = np.random.default_rng(9)
+    rows = []
+    for n in range(140):  # invented languages, each with words of its own
+        words = ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(12)]
+        rows += [(1000 * n + i, " ".join(random.choice(words, 30)), f"l{n:03}") for i in range(6)]
+    docs = _docs(spark, rows)
+    filters = language.fit_filters(docs, docs_per_language=2)
+    whole = language.fit_filters(docs)
+    assert len(whole.languages) == 140 and len(filters.languages) > 64
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, whole).collect()}
+    assert got == {i: lang for i, _, lang in rows}
+
+
 def test_toxicity_on_held_out_rows(spark):
     random = np.random.default_rng(6)
     insult = {"aa": "mukka", "bb": "grolp"}
