@@ -123,7 +123,8 @@ def search_near(vectors: DataFrame, is_query: Column, k: int = 20, parts: int =
     the smaller vec_id. Rows without an id and vectors that are null, empty, zero or
     hold null or non-finite components take no part. The router learns from
     about ``sample_rows`` vectors; every vector is indexed. ``probes`` of the
-    ``parts`` are searched for each query: more find more.
+    ``parts`` are searched for each query: more find more. Where these hold fewer than
+    ``k`` other vectors, further parts are searched.
     """
     every = usable(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
     total = every.count()
@@ -134,16 +135,28 @@ def search_near(vectors: DataFrame, is_query: Column, k: int = 20, parts: int =
     router = every.sparkSession.sparkContext.broadcast(
         Router(np.array([row[0] for row in sample]), parts))
 
-    def assign(count: int):
+    def likeliest(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for some in batched(rows, 1024):
+            yield from router.value.route(np.array([v for v, in some]), 1).tolist()
+
+    sizes = np.zeros(router.value.parts, np.int64)
+    for part, size in (map_rows(every, {"vector": F.col("vector")}, "part int", likeliest)
+                       .groupBy("part").count().collect()):
+        sizes[part] = size
+
+    def assign(count: int, least: int):
         def run(rows: Iterator[tuple]) -> Iterable[tuple]:
             for some in batched(rows, 1024):
-                routes = router.value.route(np.array([v for _, v in some]), count)
-                for (own_id, vector), found in zip(some, routes.tolist()):
-                    for part in found:
+                routes = router.value.route(np.array([v for _, v in some]), len(sizes))
+                # Further parts as long as those before hold no more than ``least`` vectors.
+                held = np.cumsum(sizes[routes], axis=1) - sizes[routes]
+                needed = np.maximum((held <= least).sum(axis=1), count)
+                for (own_id, vector), found, visited in zip(some, routes.tolist(), needed.tolist()):
+                    for part in found[:visited]:
                         yield part, own_id, vector
         return run
 
-    def filed(rows: DataFrame, count: int, size: int, name: str) -> DataFrame:
+    def filed(rows: DataFrame, count: int, least: int, size: int, name: str) -> DataFrame:
         """Blocks of the rows of each part."""
         def run(found: Iterator[tuple]) -> Iterable[tuple]:
             for part, own in groupby(found, key=lambda row: row[0]):
@@ -151,13 +164,15 @@ def search_near(vectors: DataFrame, is_query: Column, k: int = 20, parts: int =
                     yield part, pack([r[1] for r in some], [r[2] for r in some])
 
         columns = {"id": F.col("id"), "vector": F.col("vector")}
-        routed = map_rows(rows, columns, "part int, id bigint, vector array<double>", assign(count))
+        routed = map_rows(rows, columns, "part int, id bigint, vector array<double>",
+                          assign(count, least))
         return map_rows(routed.repartition("part").sortWithinPartitions("part"),
                         {"part": F.col("part"), **columns}, f"part int, {name} binary", run, 4)
 
     queries = every.join(vectors.where(is_query).select(F.col(id_col).alias("id")).distinct(),
                          "id", "left_semi")
-    visits = filed(every, 1, 8192, "data").join(filed(queries, probes, 512, "queries"), "part")
+    # A query's own vector is among those it meets, so k + 1 are enough.
+    visits = filed(every, 1, -1, 8192, "data").join(filed(queries, probes, k, 512, "queries"), "part")
 
     def rank(rows: Iterator[tuple]) -> Iterable[tuple]:
         for data, asked in rows:

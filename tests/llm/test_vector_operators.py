@@ -57,3 +57,9 @@ def test_few_and_no_vectors(table):
     none = table.where("vec_id = 9000")
     assert metric_search.search_exact(none, F.col("vec_id") == 9000).count() == 0
     assert ann.search_near(none, F.col("vec_id") == 9000).count() == 0
+
+
+def test_small_parts_still_give_all_neighbours(table):
+    few = table.where("vec_id < 24")
+    found = ann.search_near(few, F.col("vec_id") >= 0, k=20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: 20 for i in range(24)}
