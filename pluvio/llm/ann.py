@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pluvio.llm.arrow import map_rows
 from pluvio.llm.vectors import best, pack, unpack, usable
 
+#: Vectors of a part that are searched together, on average; larger parts take several slots.
+SLOT_ROWS = 6144
+
 
 def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     """Each vector's nearest others by inner product, a block of rows at a time."""
@@ -156,23 +159,33 @@ def search_near(vectors: DataFrame, is_query: Column, k: int = 20, parts: int =
                         yield part, own_id, vector
         return run
 
-    def filed(rows: DataFrame, count: int, least: int, size: int, name: str) -> DataFrame:
-        """Blocks of the rows of each part."""
+    def filed(rows: DataFrame, count: int, least: int, slots: list[int], size: int, name: str) -> DataFrame:
+        """Blocks of the rows of each part and slot."""
         def run(found: Iterator[tuple]) -> Iterable[tuple]:
-            for part, own in groupby(found, key=lambda row: row[0]):
+            for (part, slot), own in groupby(found, key=lambda row: row[:2]):
                 for some in batched(own, size):
-                    yield part, pack([r[1] for r in some], [r[2] for r in some])
+                    yield part, slot, pack([r[2] for r in some], [r[3] for r in some])
 
         columns = {"id": F.col("id"), "vector": F.col("vector")}
         routed = map_rows(rows, columns, "part int, id bigint, vector array<double>",
                           assign(count, least))
-        return map_rows(routed.repartition("part").sortWithinPartitions("part"),
-                        {"part": F.col("part"), **columns}, f"part int, {name} binary", run, 4)
+        slot = F.pmod(F.xxhash64("id", F.lit(31)), _of_part(slots)).cast("int")
+        return map_rows(routed.withColumn("slot", slot).repartition("part", "slot")
+                        .sortWithinPartitions("part", "slot"),
+                        {"part": F.col("part"), "slot": F.col("slot"), **columns},
+                        f"part int, slot int, {name} binary", run, 4)
 
     queries = every.join(vectors.where(is_query).select(F.col(id_col).alias("id")).distinct(),
                          "id", "left_semi")
+    # No task files or searches more than a slot at once, however many rows a part has. Any part may
+    # be asked by all queries, so their slots follow the whole table; each of their blocks
+    # then visits every slot of its part.
+    slots = [max(1, -(-size // SLOT_ROWS)) for size in sizes.tolist()]
+    data = filed(every, 1, -1, slots, 8192, "data")
     # A query's own vector is among those it meets, so k + 1 are enough.
-    visits = filed(every, 1, -1, 8192, "data").join(filed(queries, probes, k, 512, "queries"), "part")
+    asked = filed(queries, probes, k, [max(1, -(-total // SLOT_ROWS))] * len(slots), 512, "queries")
+    asked = asked.withColumn("slot", F.explode(F.sequence(F.lit(0), _of_part(slots) - 1)))
+    visits = data.join(asked, ["part", "slot"])
 
     def rank(rows: Iterator[tuple]) -> Iterable[tuple]:
         for data, asked in rows:
@@ -193,3 +206,8 @@ def search_near(vectors: DataFrame, is_query: Column, k: int = 20, parts: int =
     found = map_rows(visits, {"data": F.col("data"), "queries": F.col("queries")},
                      "query_id bigint, vec_id bigint, score double", rank)
     return best(found, k, "double")
+
+
+def _of_part(values: list[int]) -> Column:
+    """The value that belongs to a row's part."""
+    return F.element_at(F.array(*map(F.lit, values)), F.col("part") + 1)

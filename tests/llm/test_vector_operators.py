@@ -63,3 +63,16 @@ def test_small_parts_still_give_all_neighbours(table):
     few = table.where("vec_id < 24")
     found = ann.search_near(few, F.col("vec_id") >= 0, k=20).groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in found} == {i: 20 for i in range(24)}
+
+
+def test_large_parts_are_searched_in_slots(table, monkeypatch):
+    whole = ann.search_near(table, F.col("vec_id") % 20 == 0, k=10).collect()
+
+    def pack(ids, vectors):
+        assert len(ids) <= 60  # the 200 equal vectors belong to one part
+        return packed(ids, vectors)
+
+    packed = ann.pack
+    monkeypatch.setattr(ann, "SLOT_ROWS", 20)
+    monkeypatch.setattr(ann, "pack", pack)
+    assert sorted(ann.search_near(table, F.col("vec_id") % 20 == 0, k=10).collect()) == sorted(whole)
