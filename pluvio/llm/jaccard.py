@@ -213,18 +213,21 @@ def _similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, orders, perc
 
     def expand(rows: Iterator[tuple]) -> Iterable[tuple]:
         marked = (text for text, slot in rows if marks[slot >> 6] >> np.uint64(slot & 63) & np.uint64(1))
+        seen: set[int] = set()
         for some in batched(marked, 128):
             for tokens in shingle_sets(list(some), words):
-                if len(tokens):
+                if len(tokens) and (own := set_class(tokens)) not in seen:
+                    seen.add(own)
                     common = orders.value.common(tokens)
-                    yield set_class(tokens), *(
+                    yield own, *(
                         orders.value.prefix(tokens, common, percent, order).astype(np.uint32)
                         .view(np.int32).tolist() for order in (2, 3)), tokens.view(np.int64).tolist()
 
     sets = map_rows(texts, {"text": F.col("text"), "slot": _slot(F.col("id"))},
                     "class bigint, second array<int>, third array<int>, tokens array<bigint>",
                     expand, 512).join(wanted, "class", "left_semi")
-    sets = stored(sets, "sets")
+    # Copies share marked slots by chance; each class is compared once.
+    sets = stored(sets.dropDuplicates(["class"]), "sets")
     a = sets.select(*(F.col(c).alias(f"a_{c}") for c in sets.columns))
     b = sets.select(*(F.col(c).alias(f"b_{c}") for c in sets.columns))
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))

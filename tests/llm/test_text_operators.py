@@ -46,6 +46,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _brute_force(texts)
 
 
+def test_copies_are_compared_once(spark, monkeypatch):
+    sizes = []
+
+    def stored(df, name):
+        found = kept(df, name)
+        if name == "sets":
+            sizes.append((found.count(), found.select("class").distinct().count()))
+        return found
+
+    kept = jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", stored)
+    monkeypatch.setattr(jaccard, "MARKS", 64)  # so few that all copies share marked slots
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = _docs(spark, [(i, text + " end" * (i % 2), "en") for i in range(400)])
+    assert {r.component_id for r in jaccard.link_documents(docs).collect()} == {0}
+    assert max(sizes) == (2, 2) and all(rows == classes for rows, classes in sizes)
+
+
 def test_one_of_repeated_rows_stays(spark):
     docs = _docs(spark, [(1, "one text that stands here twice", "en")] * 2
                  + [(2, "one text that stands here twice", "en"), (3, None, None)])
