@@ -101,8 +101,9 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
                    text_col: str = "text", common_limit: int = 500_000) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
-    Returns one row per document: doc_id, n_shingles (size of its set) and
-    component_id (the smallest doc_id it can reach, itself included). A
+    Returns one row per document: doc_id, n_shingles (size of its set),
+    component_id (the smallest doc_id it can reach, itself included), and for
+    :func:`keep_first` text_hash and link_group, which tell documents apart that share an id. A
     text with fewer than ``words`` words has its whole sequence as the only shingle.
     Null texts and texts without words have an empty set and link with nothing;
     repeated rows link with each other; rows without an id link with nothing. Intermediate tables go to a new folder under
@@ -114,23 +115,23 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     def sign(rows: Iterator[tuple]) -> Iterable[tuple]:
         seen: set[int] = set()
         for some in batched(rows, 128):
-            for (doc_id, _), tokens in zip(some, shingle_sets([t for _, t in some], words)):
+            for (doc_id, _, text_hash), tokens in zip(some, shingle_sets([t for _, t, _ in some], words)):
                 size = len(tokens)
                 if not size:
-                    yield doc_id, 0, None, 0, []
+                    yield doc_id, text_hash, 0, None, 0, []
                     continue
                 own = set_class(tokens)
                 if own in seen:  # the prefix of a class is needed once
-                    yield doc_id, size, own, 0, []
+                    yield doc_id, text_hash, size, own, 0, []
                     continue
                 seen.add(own)
                 common = orders.value.common(tokens)
                 prefix = orders.value.prefix(tokens, common, percent, 1)
-                yield (doc_id, size, own, int(1000 * np.mean(common == 0)),
+                yield (doc_id, text_hash, size, own, int(1000 * np.mean(common == 0)),
                        prefix.view(np.int64).tolist())
 
-    signed = stored(map_rows(texts, {"id": F.col("id"), "text": F.col("text")},
-                           "id bigint, size int, class bigint, rare int, prefix array<bigint>",
+    signed = stored(map_rows(texts, {"id": F.col("id"), "text": F.col("text"), "text_hash": F.xxhash64("text")},
+                           "id bigint, text_hash bigint, size int, class bigint, rare int, prefix array<bigint>",
                            sign), "signed")
     # One row per class and prefix token, for tokens that several classes share.
     rows = (signed.select("class", "size", "rare", F.posexplode("prefix").alias("place", "token")))
@@ -172,10 +173,11 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     named = (named.join(linked.withColumnRenamed("node", "class"), "class", "left")
              .withColumn("component", F.coalesce("component", "class")))
     ids = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    by_class = named.join(ids, "component").select("class", "component_id")
+    by_class = named.join(ids, "component").select("class", "component_id", "component")
     return (signed.join(by_class, "class", "left")
             .select(F.col("id").alias("doc_id"), F.col("size").cast("bigint").alias("n_shingles"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+                    F.coalesce("component_id", "id").alias("component_id"),
+                    "text_hash", F.col("component").alias("link_group")))
 
 
 def _with_company(rows: DataFrame) -> DataFrame:
@@ -237,20 +239,28 @@ def _similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, orders, perc
             .where(100 * both >= percent * either).select("a", "b"))
 
 
-def keep_first(docs: DataFrame, linked: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def keep_first(docs: DataFrame, linked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of ``linked`` (from :func:`link_documents`).
 
-    The document with the smallest id stays; of rows that repeat an id, one stays.
-    Rows without an id are all kept.
+    The document with the smallest id stays; of rows that repeat an id and its text, one stays.
+    Different texts under one id are different documents. Rows without an id are all kept.
     """
-    linked = stored(linked.select("doc_id", "component_id"), "linked")
-    copies = stored(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(),
-                    "copies")
-    left = docs.join(copies, F.col(id_col) == F.col("copy"), "left_anti")
-    repeated = linked.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    linked = stored(linked.where("doc_id IS NOT NULL")
+                    .select("doc_id", "text_hash", "component_id", "link_group"), "linked")
+    copies = linked.where("doc_id <> component_id").select("doc_id", "text_hash")
+    repeated = linked.groupBy("doc_id", "text_hash").count().where("count > 1")
+    # Linked texts that share their group's smallest id: all but one are copies too.
+    firsts = linked.where("doc_id = component_id AND link_group IS NOT NULL")
+    least = firsts.groupBy("link_group").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most"))
+    clashing = (firsts.join(least.where("least <> most"), "link_group").where("text_hash <> least")
+                .select("doc_id", "text_hash"))
+    copies = stored(copies.union(clashing).distinct()
+                    .select(F.col("doc_id").alias("copy"), F.col("text_hash").alias("copy_hash")), "copies")
+    text_hash = F.xxhash64(text_or_empty(text_col))
+    left = docs.join(copies, (F.col(id_col) == F.col("copy")) & (text_hash == F.col("copy_hash")), "left_anti")
     if repeated.isEmpty():
         return left
-    return (left.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
+    return (left.where(F.col(id_col).isNotNull()).dropDuplicates([id_col, text_col])
             .unionByName(left.where(F.col(id_col).isNull())))
 
 

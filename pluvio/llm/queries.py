@@ -52,7 +52,8 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return jaccard.link_documents(_table(spark, tables_dir, "documents"), percent=80, words=5)
+    linked = jaccard.link_documents(_table(spark, tables_dir, "documents"), percent=80, words=5)
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

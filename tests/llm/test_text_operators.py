@@ -71,6 +71,16 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3] and kept.columns == docs.columns
 
 
+def test_different_texts_under_one_id_stay(spark):
+    copied, near = "one text that stands here twice", " ".join(f"w{i}" for i in range(60))
+    docs = _docs(spark, [(1, copied, "en"), (5, copied, "en"), (5, "a text of its own under a used id", "en"),
+                         (5, "and one more that nothing else is like", "en"),
+                         (7, near, "en"), (7, near + " end", "en"), (8, near, "en")])
+    kept = jaccard.keep_first(docs, jaccard.link_documents(docs)).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 5, 5, 7]
+    assert copied not in [r.text for r in kept if r.doc_id == 5]
+
+
 # Two invented languages with syllables of their own, and an invented insult in each.
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "elb", "orn", "ung"]}
 
