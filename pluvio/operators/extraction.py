@@ -134,17 +134,19 @@ def run_summary(city_outcomes: DataFrame) -> DataFrame:
 def coverage_gate(outcomes: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run and endpoint: registry locations without a successful payload.
 
-    One pass over the outcomes gathers each run's successful names by endpoint;
-    the registry's names are subtracted within the row, so no row per run
-    and location is ever built.
+    Builds one row per run, endpoint and location and drops those that succeeded,
+    so only missing names are gathered, however large the registry is.
     """
-    succeeded = F.col("status") == "success"
-    names = locations.select(F.array_sort(F.collect_set("name"))).scalar()
-    per_run = outcomes.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(*(
-        F.collect_set(F.when(succeeded & (F.col("endpoint") == e), F.col("city"))).alias(e)
+    known = outcomes.where(F.col("run_id").isNotNull())
+    runs = known.select("run_id").distinct()
+    succeeded = known.where(F.col("status") == "success").select("run_id", "endpoint", F.col("city").alias("name"))
+    expected = (runs.crossJoin(locations.where(F.col("name").isNotNull()).select("name").distinct())
+                .withColumn("endpoint", F.explode(F.array(*map(F.lit, ENDPOINTS)))))
+    absent = expected.join(succeeded, ["run_id", "endpoint", "name"], "left_anti")
+    # The runs themselves take part, so that those without a missing location have a row too.
+    missing = absent.unionByName(runs, allowMissingColumns=True).groupBy("run_id").agg(*(
+        F.array_sort(F.collect_list(F.when(F.col("endpoint") == e, F.col("name")))).alias(e)
         for e in ENDPOINTS))
-    missing = per_run.withColumn("names", names).select(
-        "run_id", *(F.array_except("names", e).alias(e) for e in ENDPOINTS))
     rows = missing.select(
         "run_id", (F.size("current") + F.size("forecast") == 0).alias("gate_passed"),
         F.inline(F.array(*(F.struct(F.lit(e).alias("endpoint"), F.col(e).alias("missing"))

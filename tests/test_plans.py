@@ -37,6 +37,13 @@ def test_gate_names_what_each_run_lacks(spark):
                    ("r2", "current"): ([], True, True), ("r2", "forecast"): ([], True, True)}
 
 
+def test_gate_gathers_only_missing_names(spark):
+    outcomes = spark.createDataFrame([("r1", "Nebelhafen", "current", "success")],
+                                     "run_id string, city string, endpoint string, status string")
+    plan = _plan(extraction.coverage_gate(outcomes, _registry(spark)))
+    assert "LeftAnti" in plan and "collect_set" not in plan and "array_except" not in plan
+
+
 def test_coverage_accepts_a_location_under_its_alias(spark):
     at = dt.datetime(2030, 6, 28, 3)
     raw = spark.createDataFrame([("PORT NEBEL", at)], "city_name string, dt_utc timestamp")
