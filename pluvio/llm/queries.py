@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import (ann, bpe_codec, html_text, jaccard, language, metric_search, packing,
-                        token_counts, token_store, toxicity)
+from pluvio.llm import (alignment, ann, bpe_codec, centroids, exact_dedup, html_text, jaccard,
+                        language, metric_search, packing, token_counts, token_store, toxicity)
 from pluvio.session import fresh_subdir
 
 
@@ -83,3 +83,20 @@ def best_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty near neighbours for every twentieth embedding."""
     return ann.search_near(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.align_documents(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                     _tokenizer("piece_bpe_32k.model"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster, one of sixteen, after three rounds of moving the centroids."""
+    return centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"), k=16, rounds=3, dims=64,
+                                     scale=64, seed=1)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays for each text that several documents share."""
+    return exact_dedup.find_copies(_table(spark, tables_dir, "documents"))
