@@ -6,18 +6,18 @@ token of the other vocabulary with the same bytes. These are known in advance, s
 are counted in a vector as long as the vocabulary. Only the other links are
 counted by a shuffle of pairs.
 
-Texts are cut before each space or line break that follows a word. Neither tokenizer has a token that
-crosses such a place, so each distinct piece is aligned once and remembered.
+Texts are encoded piece by piece, since neither tokenizer has a token that crosses from a word to the
+space or line break behind it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, batched
+from itertools import batched
 
 import numpy as np
 from pyspark import TaskContext
@@ -25,14 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.arrow import map_rows, stored, text_or_empty
-from pluvio.llm.tokens import piece_text, read_tokenizer, split_pieces
+from pluvio.llm.tokens import PieceEncoder, RememberedPieces, read_tokenizer
 
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
            "count_sum bigint, groups_sha256 string")
 #: Links in a block of documents. Only a single longer document makes a larger block.
 BLOCK_LINKS = 1 << 20
-#: Pieces with more letters are aligned anew each time, and so many others are remembered.
-LONGEST_KEPT, MOST_KEPT = 64, 400_000
 #: A link is one number: the first vocabulary's id above the 32 bits of the second's.
 LOW = 0xFFFFFFFF
 
@@ -44,85 +42,104 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Aligner:
-    """Aligned pieces of text, by a byte-level BPE (A) and a sentencepiece model (B)."""
+class SentencePieces(RememberedPieces):
+    """Encodes texts that begin with a space by a sentencepiece model, which adds that space itself.
+
+    Its tokens hold spaces only at their start, and line breaks only as single bytes.
+    """
 
-    def __init__(self, tokenizer_json: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, model: bytes, **bounds: int):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self._a = Tokenizer.from_str(tokenizer_json)
-        self._a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._b = SentencePieceProcessor(model_proto=piece_model)
+        super().__init__(**bounds)
+        self.model = SentencePieceProcessor(model_proto=model)
+        self._space = self.model.piece_to_id("▁")
+
+    def _learn(self, keys: set[str]) -> None:
+        keys = list(keys)
+        for key, ids in zip(keys, self.model.encode(keys, num_threads=1)):
+            # A line break takes no added space; a space alone has no text to add it to.
+            ids = ids[1:] if key[:1] == "\n" else ids or [self._space]
+            self._known[key] = np.array(ids, "<u4").tobytes()
+
+    def _one_by_one(self, pieces: Sequence[str]) -> list[bytes]:
+        return [np.array(ids, "<u4").tobytes()
+                for ids in self.model.encode([piece[1:] for piece in pieces], num_threads=1)]
+
+
+class Vocabulary:
+    """The bytes of each token, and its name followed by a sign within and at the end of a group."""
+
+    def __init__(self, tokens: list[bytes], within: str, last: str):
+        self.tokens = tokens
+        self._lengths = np.array([len(token) for token in tokens], np.int64)
+        self._names = np.array([[f"{i}{sign}".encode() for i in range(len(tokens))]
+                                for sign in (within, last)], object)
+
+    def ends(self, ids: np.ndarray) -> np.ndarray:
+        return np.cumsum(self._lengths[ids])
+
+    def names(self, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return self._names[last.astype(np.int8), ids]
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+
+class Aligner:
+    """Aligns texts by a byte-level BPE (A) and a sentencepiece model (B)."""
+
+    def __init__(self, tokenizer_json: str, piece_model: bytes, **bounds: int):
+        bounds = {"max_pieces": 600_000} | bounds
+        self._a = PieceEncoder(tokenizer_json, plain=True, **bounds)
+        self._b = SentencePieces(piece_model, **bounds)
         letters = byte_letters()
-        names = {i: token for token, i in self._a.get_vocab().items()}
-        self._a_bytes = [bytes(letters.get(c, 63) for c in names.get(i, "")) for i in range(max(names) + 1)]
-        self._b_bytes = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
-        self._space = self._b.piece_to_id("▁")
-        # Byte pieces come first: where a plain piece has the same bytes, it is the twin.
-        of_bytes = {self._b_bytes[i]: i for i in sorted(range(len(self._b_bytes)),
-                                                        key=lambda i: not self._b.is_byte(i))
-                    if not self._b.is_control(i) and not self._b.is_unknown(i)}
+        spec = json.loads(tokenizer_json)
+        names = {i: name for name, i in spec["model"]["vocab"].items()}
+        self._a_words = Vocabulary([bytes(letters[c] for c in names.get(i, ""))
+                                    for i in range(max(names) + 1)], ",", "|")
+        model = self._b.model
+        self._b_words = Vocabulary([bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                                    else model.id_to_piece(i).replace("▁", " ").encode()
+                                    for i in range(model.get_piece_size())], ",", ";")
+        self.b_size = model.get_piece_size()
+        # Where a plain piece has the same byte as a byte piece, the plain one is the twin.
+        plain_last = sorted(range(self.b_size), key=lambda i: not model.is_byte(i))
+        of_bytes = {self._b_words.tokens[i]: i for i in plain_last
+                    if not model.is_control(i) and not model.is_unknown(i)}
         #: For each id of A the id of B with the same bytes, or -1.
-        self.twins = np.array([of_bytes.get(token, -1) for token in self._a_bytes], np.int64)
-        self.b_size = len(self._b_bytes)
-        self._known: dict[str, tuple | None] = {}
-
-    def _piece_bytes(self, i: int) -> bytes:
-        piece = self._b.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
+        self.twins = np.array([of_bytes.get(token, -1) for token in self._a_words.tokens], np.int64)
 
-    def align(self, texts: list[str]) -> list[tuple | None]:
-        """(tokens of A, tokens of B, links, groups as text) of each text, or None.
+    def align(self, texts: list[str]) -> list[tuple[int, int, bytes, str]]:
+        """(tokens of A, tokens of B, links, digest of the groups) of each text, read after a space.
 
-        A text is read with a space before it. It has no tokens if it is empty, or if the
-        tokens' bytes differ from its own.
+        A text has no tokens if it is empty, or if the tokens' bytes differ from its own.
         """
-        split = [split_pieces(" " + text) if text else ("", []) for text in texts]
-        fresh = {key for _, keys in split for key in keys if key not in self._known}
-        if len(self._known) + len(fresh) > MOST_KEPT:
-            self._known.clear()
-            fresh = {key for _, keys in split for key in keys}
-        long = [key for key in fresh if len(key) > LONGEST_KEPT]
-        for keys in batched(fresh, 1024):
-            self._known.update(zip(keys, self._pieces([piece_text(key) for key in keys])))
-        firsts = iter(self._pieces([first for first, _ in split if first]))
+        spaced = [" " + text for text in texts]
         found = []
-        for first, keys in split:
-            parts = ([next(firsts)] if first else []) + [self._known[key] for key in keys]
-            if not parts or None in parts:
-                found.append(None)
-                continue
-            a, b, links, groups = zip(*parts)
-            found.append((sum(a), sum(b), b"".join(links), ";".join(groups)))
-        for key in long:
-            del self._known[key]
+        for text, data, *ids in zip(texts, spaced, self._a.encode_all(spaced), self._b.encode_all(spaced)):
+            a, b = (np.frombuffer(each, "<u4") for each in ids)
+            data = data.encode("utf-8", "replace")
+            if not text or self._a_words.spell(a) != data or self._b_words.spell(b) != data:
+                found.append((0, 0, b"", ""))
+            else:
+                found.append((len(a), len(b), *self._link(a, b, len(data))))
         return found
 
-    def _pieces(self, pieces: list[str]) -> Iterator[tuple | None]:
-        """Align pieces that begin with a space or line break."""
-        # B puts a space before each text. Before a line break it is a token of its own, and goes.
-        bare = [piece[1:] if piece[0] == " " else piece for piece in pieces]
-        for piece, a, b in zip(pieces, self._a.encode_batch_fast(pieces, add_special_tokens=False),
-                               self._b.encode(bare, num_threads=1)):
-            b = b[1:] if piece[0] != " " else b or [self._space]
-            yield self._groups(piece.encode("utf-8", "replace"), a.ids, b)
-
-    def _groups(self, data: bytes, a: list[int], b: list[int]) -> tuple | None:
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return None
-        if len(a) == len(b) == 1:
-            return 1, 1, (a[0] << 32 | b[0]).to_bytes(8, "little"), f"{a[0]}|{b[0]}"
-        b_ends = {end: at for at, end in enumerate(accumulate(map(len, b_bytes)), 1)}
-        links, groups, a_from, b_from = [], [], 0, 0
-        for a_to, end in enumerate(accumulate(map(len, a_bytes)), 1):
-            if b_to := b_ends.get(end):
-                links.append(a[a_to - 1] << 32 | b[b_to - 1])
-                groups.append(f"{','.join(map(str, a[a_from:a_to]))}|{','.join(map(str, b[b_from:b_to]))}")
-                a_from, b_from = a_to, b_to
-        return len(a), len(b), np.array(links, "<i8").tobytes(), ";".join(groups)
+    def _link(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[bytes, str]:
+        a_ends, b_ends = self._a_words.ends(a), self._b_words.ends(b)
+        at_end = np.zeros(size + 1, np.int8)
+        at_end[a_ends] = 1
+        at_end[b_ends] += 1
+        a_last, b_last = at_end[a_ends] == 2, at_end[b_ends] == 2
+        links = a[a_last].astype(np.int64) << 32 | b[b_last]
+        # In the digest the tokens of A come before those of B in each group.
+        a_stops, b_stops = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        before_a = np.append(0, b_stops[:-1])
+        names = np.empty(len(a) + len(b), object)
+        names[np.arange(len(a)) + np.repeat(before_a, np.diff(a_stops, prepend=0))] = self._a_words.names(a, a_last)
+        names[np.arange(len(b)) + np.repeat(a_stops, np.diff(b_stops, prepend=0))] = self._b_words.names(b, b_last)
+        return links.tobytes(), hashlib.sha256(b"".join(names.tolist())[:-1]).hexdigest()
 
 
 @lru_cache(maxsize=1)
@@ -154,10 +171,8 @@ def align_documents(docs: DataFrame, bpe_path: str, piece_path: str, id_col: str
         number, held, links = TaskContext.get().partitionId() << 32, [], 0
         for some in batched(rows, 64):
             for (doc_id, _), found in zip(some, aligner.align([text for _, text in some])):
-                a, b, linked, groups = found or (0, 0, b"", "")
-                held.append((doc_id, a, b, linked,
-                             hashlib.sha256(groups.encode()).hexdigest() if found else ""))
-                links += len(linked) // 8
+                held.append((doc_id, *found))
+                links += len(found[2]) // 8
             if links >= BLOCK_LINKS or len(held) >= 65_536:
                 yield number, *_block(held, aligner.twins, twins), None
                 number, held, links = number + 1, [], 0

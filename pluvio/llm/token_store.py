@@ -45,7 +45,7 @@ class WaveletMatrix:
             packed = np.packbits(ones)
             planes.append(packed)
             ranks.append(_running_counts(packed))
-            order = np.concatenate([order[~ones], order[ones]])
+            order = np.concatenate([np.compress(~ones, order), np.compress(ones, order)])
         return WaveletMatrix(len(ids), bits, np.concatenate(planes).tobytes(),
                              np.concatenate(ranks).tobytes())
 

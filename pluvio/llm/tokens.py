@@ -7,6 +7,7 @@ for each distinct piece once, and joins the remembered ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
@@ -59,25 +60,25 @@ def encode_rows(encoder: PieceEncoder, rows: Iterable[tuple[int, str]],
                        encoder.encode_all([text for _, text in some]))
 
 
-class PieceEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
+class RememberedPieces:
+    """Token ids of whole texts as little-endian unsigned 32-bit bytes, put together from pieces.
 
     A cut before a space or line break that follows a non-space is safe for
     tokenizers that either drop white space or attach one leading space to a
-    word: both process the two sides independently. ``max_pieces`` bounds the memory of
-    remembered pieces; it never changes a result.
+    word: both process the two sides independently. At most ``max_pieces`` are remembered, and none of
+    over ``longest`` letters, which bounds the memory; neither ever changes a result. Subclasses
+    encode later pieces by their keys, and the pieces that start a text.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 800_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def __init__(self, max_pieces: int = 800_000, longest: int = 64):
+        self._max, self._longest = max_pieces, longest
+        self._known: dict[str, bytes] = {}    # later pieces, by their key
 
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        # Learnt pieces are encoded together, each followed by this mark.
-        self._mark = np.array(self._tokenizer.encode(_MARK, add_special_tokens=False).ids, "<u4")
-        self._max = max_pieces
-        self._first: dict[str, bytes] = {}    # pieces at the start of a text
-        self._later: dict[str, bytes] = {}    # pieces further on, by their key
+    def _learn(self, keys: set[str]) -> None:
+        raise NotImplementedError
+
+    def _one_by_one(self, pieces: Sequence[str]) -> list[bytes]:
+        raise NotImplementedError
 
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]
@@ -85,35 +86,87 @@ class PieceEncoder:
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Encode some texts at once, asking the library for all new pieces together."""
         split = [split_pieces(text) for text in texts]
-        known, first = self._later, self._first
-        missing = {key for _, rest in split for key in rest if key not in known}
-        if missing:
-            if len(known) + len(missing) > self._max:
-                known.clear()
-                missing = {key for _, rest in split for key in rest}
-            for keys in batched(missing, _LEARNT_AT_ONCE):
-                self._learn(known, keys, [piece_text(key) for key in keys])
-        if len(first) > self._max // 8:
-            first.clear()
-        for start in {start for start, _ in split if start not in first}:
-            self._learn(first, [start], [start])
-        return [first[start] + b"".join([known[key] for key in rest]) for start, rest in split]
-
-    def _learn(self, known: dict[str, bytes], keys: Sequence[str], pieces: list[str]) -> None:
-        """Encode new pieces in one call, and cut the ids at the marks."""
-        joined = _MARK.join(pieces)
-        if joined.count(_MARK[1]) >= len(pieces):  # the sign stands in a piece itself
-            found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            known.update((key, np.array(encoding.ids, "<u4").tobytes())
-                         for key, encoding in zip(keys, found))
-            return
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids,
-                       "<u4")
-        after = 4 * (np.flatnonzero(ids == self._mark[-1]) + 1) if len(pieces) > 1 else ids[:0]
-        data, starts = ids.tobytes(), [0, *after.tolist()]
-        mark = 4 * len(self._mark)
-        for key, start, end in zip(keys, starts, [*starts[1:], len(data) + mark]):
-            known[key] = data[start:end - mark]
+        known = self._known
+        missing = {key for _, keys in split for key in keys if key not in known}
+        if len(known) + len(missing) > self._max:
+            known.clear()
+            missing = {key for _, keys in split for key in keys}
+        self._learn(missing)
+        starts = list({start for start, _ in split})
+        first = dict(zip(starts, self._one_by_one(starts)))
+        found = [first[start] + b"".join([known[key] for key in keys]) for start, keys in split]
+        for key in missing:
+            if len(key) > self._longest:
+                del known[key]
+        return found
+
+
+class PieceEncoder(RememberedPieces):
+    """Encodes by a ``tokenizers`` file that keeps a word apart from a comma or full stop behind it.
+
+    Special tokens' strings in a text are found as the file says, or read as ordinary text if ``plain``.
+    """
+
+    def __init__(self, tokenizer_json: str, plain: bool = False, **bounds: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__(**bounds)
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = plain
+        # Learnt pieces are encoded together, each followed by this mark.
+        self._mark = self._ids(_MARK)
+        # Plain words need no mark: their first token begins with a space, or their last one ends the word.
+        self._suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._edge[[i for token, i in vocabulary.items()
+                    if (token.endswith(self._suffix) if self._suffix else token[0] == "\u0120")]] = True
+        self._signs = {sign: self._ids(sign).tobytes() for sign in ",."}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, keys: set[str]) -> None:
+        known = self._known
+        closed = [key for key in keys if key[-1:] in self._signs and key[:-1].isalpha()]
+        words = {key for key in keys if key.isalpha()}
+        words.update(key[:-1] for key in closed if key[:-1] not in known and len(key) <= self._longest)
+        for some in batched(words, _LEARNT_AT_ONCE):
+            known.update(zip(some, self._words(some)))
+        closed = [key for key in closed if key[:-1] in known]
+        known.update((key, known[key[:-1]] + self._signs[key[-1]]) for key in closed)
+        others = list(keys.difference(words, closed))
+        known.update(zip(others, self._pieces([piece_text(key) for key in others])))
+
+    def _words(self, words: Sequence[str]) -> list[bytes]:
+        """Encode plain words, each with a space before it, and cut the ids between them."""
+        ids = self._ids(" " + " ".join(words))
+        edges = np.flatnonzero(self._edge[ids])
+        if len(edges) != len(words):  # some letter is split off by this tokenizer
+            return self._pieces([" " + word for word in words])
+        starts = 4 * (np.append(0, edges[:-1] + 1) if self._suffix else edges)
+        data, starts = ids.tobytes(), starts.tolist()
+        return [data[start:end] for start, end in zip(starts, [*starts[1:], len(data)])]
+
+    def _pieces(self, pieces: Sequence[str]) -> list[bytes]:
+        """Encode pieces that begin with white space, some in each call, and cut the ids at the marks."""
+        found: list[bytes] = []
+        for some in batched(pieces, _LEARNT_AT_ONCE):
+            joined = _MARK.join(some)
+            if joined.count(_MARK[1]) >= len(some):  # the sign stands in a piece itself
+                found += self._one_by_one(some)
+                continue
+            ids = self._ids(joined)
+            after = 4 * (np.flatnonzero(ids == self._mark[-1]) + 1) if len(some) > 1 else ids[:0]
+            data, starts = ids.tobytes(), [0, *after.tolist()]
+            mark = 4 * len(self._mark)
+            found += [data[start:end - mark] for start, end in zip(starts, [*starts[1:], len(data) + mark])]
+        return found
+
+    def _one_by_one(self, pieces: Sequence[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
 
 @lru_cache(maxsize=1)

@@ -130,10 +130,9 @@ def _aligned(texts):
              sum(uses[x] for x in links), digest) for a, b, links, digest in rows]
 
 
-@pytest.mark.parametrize("block_links,kept", [(1 << 20, 400_000), (50, 20)])
-def test_aligned_tokens_equal_whole_texts(spark, monkeypatch, block_links, kept):
+@pytest.mark.parametrize("block_links", [1 << 20, 50])
+def test_aligned_tokens_equal_whole_texts(spark, monkeypatch, block_links):
     monkeypatch.setattr(alignment, "BLOCK_LINKS", block_links)
-    monkeypatch.setattr(alignment, "MOST_KEPT", kept)
     random = np.random.default_rng(4)
     signs = list("ab cde  \n\t.,'é中<>▁0") + ["the ", " of", "ing"]
     texts = TEXTS + ["".join(random.choice(signs, 60)) for _ in range(200)]
