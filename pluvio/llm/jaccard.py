@@ -12,8 +12,8 @@ The join looks for pairs that agree under several such orders:
    meets, which joins large groups of near copies without comparing all pairs.
 3. Classes that still are in different groups are candidates if they share enough
    prefix tokens, early enough in both, to reach the needed overlap.
-4. The rest must also share prefix tokens under two further orders; only
-   then are whole sets compared.
+4. The rest must also share enough prefix tokens under two further orders; only
+   then are whole sets fetched and compared.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from pluvio.llm.components import components
 from pluvio.llm.shingles import mix, shingle_sets
 
 
+#: Under the further orders linked sets must share one prefix token for so many of their tokens.
+FURTHER = 6
 #: Bits of the map that marks the texts needed for comparisons (1 MB).
 MARKS = 1 << 23
 
@@ -52,22 +54,23 @@ class TokenOrders:
             found[at] = np.where(self.tokens[place] == tokens[at], self.counts[place], 0)
         return found
 
-    def prefix(self, tokens: np.ndarray, common: np.ndarray, percent: int, order: int) -> np.ndarray:
-        """The first tokens of a set, of which a linked set must share one."""
-        keep = prefix_length(len(tokens), percent)
+    def prefix(self, tokens: np.ndarray, common: np.ndarray, percent: int, order: int,
+               every: int = 50) -> np.ndarray:
+        """The first tokens of a set, of which a linked set must share some."""
+        keep = prefix_length(len(tokens), percent, every)
         # Counts first, then a hash that differs from order to order.
         key = mix(tokens ^ np.uint64(order)) >> np.uint64(24) | np.minimum(
             common, np.uint64(0xFFFFFF)) << np.uint64(40)
         return tokens[np.argsort(key, kind="stable")[:keep]]
 
 
-def prefix_length(size: int, percent: int) -> int:
-    """So many first tokens that linked sets share ``1 + size // 50`` of them.
+def prefix_length(size: int, percent: int, every: int = 50) -> int:
+    """So many first tokens that linked sets share ``1 + size // every`` of them (of the smaller size).
 
     Linked sets share at least ``percent`` of the larger one. If sets of n and m
     tokens share o, their first n - o + k and m - o + k tokens share k, whatever the order.
     """
-    return min(size, size - -(-percent * size // 100) + 1 + size // 50)
+    return min(size, size - -(-percent * size // 100) + 1 + size // every)
 
 
 def set_class(tokens: np.ndarray) -> int:
@@ -133,6 +136,8 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     signed = stored(map_rows(texts, {"id": F.col("id"), "text": F.col("text"), "text_hash": F.xxhash64("text")},
                            "id bigint, text_hash bigint, size int, class bigint, rare int, prefix array<bigint>",
                            sign), "signed")
+    named = stored(signed.where("class IS NOT NULL").groupBy("class")
+                   .agg(F.min("id").alias("smallest"), F.count("*").alias("copies")), "classes")
     # One row per class and prefix token, for tokens that several classes share.
     rows = (signed.select("class", "size", "rare", F.posexplode("prefix").alias("place", "token")))
     shared = stored(_with_company(rows.repartition("token").sortWithinPartitions("token", "rare", "class")),
@@ -146,7 +151,7 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
            .withColumn("turn", F.row_number().over(
                Window.partitionBy("class").orderBy(F.desc("count"), "center")))
            .where("turn <= 2").select(F.col("class").alias("a"), F.col("center").alias("b")))
-    first = stored(_similar(texts, signed, met, orders, percent, words), "first")
+    first = stored(_similar(texts, named, met, orders, percent, words), "first")
     groups = stored(components(first), "groups")
 
     # Then all pairs of classes that are still apart, by their shared prefix tokens.
@@ -166,18 +171,25 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
         .groupBy(F.col("l.class").alias("a"), F.col("r.class").alias("b"))
         .agg(F.count("*").alias("common"), F.first(F.expr(turns)).alias("turns"))
         .where("common >= turns").select("a", "b"))
-    second = stored(_similar(texts, signed, pairs, orders, percent, words), "second")
+    second = stored(_similar(texts, named, pairs, orders, percent, words), "second")
 
     linked = components(first.union(second))
-    named = signed.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("smallest"))
     named = (named.join(linked.withColumnRenamed("node", "class"), "class", "left")
              .withColumn("component", F.coalesce("component", "class")))
     ids = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    by_class = named.join(ids, "component").select("class", "component_id", "component")
-    return (signed.join(by_class, "class", "left")
-            .select(F.col("id").alias("doc_id"), F.col("size").cast("bigint").alias("n_shingles"),
-                    F.coalesce("component_id", "id").alias("component_id"),
-                    "text_hash", F.col("component").alias("link_group")))
+    by_class = stored(named.join(ids, "component").select("class", "component_id", "component", "copies"), "named")
+
+    # Fewer than 1,000 classes can each have over a thousandth of all rows. These go to every task,
+    # so that no task has to take all copies of one text. Texts without a class meet nothing.
+    most = signed.count() / 1000
+    large = F.broadcast(by_class.where(F.col("copies") > most))
+    others = signed.where("class IS NOT NULL").join(large, "class", "left_anti")
+    told = (signed.join(large, "class")
+            .unionByName(others.join(by_class.where(F.col("copies") <= most), "class"))
+            .unionByName(signed.where("class IS NULL"), allowMissingColumns=True))
+    return told.select(F.col("id").alias("doc_id"), F.col("size").cast("bigint").alias("n_shingles"),
+                       F.coalesce("component_id", "id").alias("component_id"),
+                       "text_hash", F.col("component").alias("link_group"))
 
 
 def _with_company(rows: DataFrame) -> DataFrame:
@@ -204,14 +216,48 @@ def _with_company(rows: DataFrame) -> DataFrame:
                     "token bigint, class bigint, size int, place int, center bigint", run, 65_536)
 
 
-def _similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, orders, percent: int,
+def _similar(texts: DataFrame, named: DataFrame, pairs: DataFrame, orders, percent: int,
              words: int) -> DataFrame:
-    """Those of the class pairs (a, b) whose whole sets are similar enough."""
+    """Those of the class pairs (a, b) whose whole sets are similar enough.
+
+    The prefixes of two further orders are fetched first, and whole sets only for pairs that pass both.
+    """
+    def prefixes(tokens: np.ndarray) -> tuple:
+        common = orders.value.common(tokens)
+        return len(tokens), *(orders.value.prefix(tokens, common, percent, order, FURTHER).astype(np.uint32)
+                              .view(np.int32).tolist() for order in (2, 3))
+
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .distinct(), "pairs")
+    small = _of_classes(texts, named, pairs, words, "size int, second array<int>, third array<int>", prefixes)
+    enough = F.expr(f"1 + least(a_size, b_size) div {FURTHER}")
+    pairs = stored(_both(pairs, small).where((_shared("second") >= enough) & (_shared("third") >= enough))
+                   .select("a", "b"), "pairs")
+    whole = _of_classes(texts, named, pairs, words, "tokens array<bigint>",
+                        lambda tokens: (tokens.view(np.int64).tolist(),))
+    both = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    either = F.size("a_tokens") + F.size("b_tokens") - both
+    return _both(pairs, whole).where(100 * both >= percent * either).select("a", "b")
+
+
+def _shared(order: str) -> Column:
+    """At most how many prefix tokens two classes share. Tokens cut to equal numbers are counted back in."""
+    a, b = F.col(f"a_{order}"), F.col(f"b_{order}")
+    return F.size(F.array_intersect(a, b)) + F.size(a) - F.size(F.array_distinct(a))
+
+
+def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with the columns of both classes, named a_ and b_."""
+    for side in ("a", "b"):
+        own = sets.select(*(F.col(c).alias(side if c == "class" else f"{side}_{c}") for c in sets.columns))
+        pairs = pairs.join(own, side)
+    return pairs
+
+
+def _of_classes(texts: DataFrame, named: DataFrame, pairs: DataFrame, words: int, schema: str, work) -> DataFrame:
+    """One row for each class in ``pairs``: ``class``, and what ``work`` makes of its tokens."""
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    chosen = signed.join(wanted, "class").groupBy("class").agg(F.min("id").alias("id"))
-    marks = _marks(chosen)
+    marks = _marks(named.join(wanted, "class").select(F.col("smallest").alias("id")))
 
     def expand(rows: Iterator[tuple]) -> Iterable[tuple]:
         marked = (text for text, slot in rows if marks[slot >> 6] >> np.uint64(slot & 63) & np.uint64(1))
@@ -220,23 +266,13 @@ def _similar(texts: DataFrame, signed: DataFrame, pairs: DataFrame, orders, perc
             for tokens in shingle_sets(list(some), words):
                 if len(tokens) and (own := set_class(tokens)) not in seen:
                     seen.add(own)
-                    common = orders.value.common(tokens)
-                    yield own, *(
-                        orders.value.prefix(tokens, common, percent, order).astype(np.uint32)
-                        .view(np.int32).tolist() for order in (2, 3)), tokens.view(np.int64).tolist()
+                    yield own, *work(tokens)
 
-    sets = map_rows(texts, {"text": F.col("text"), "slot": _slot(F.col("id"))},
-                    "class bigint, second array<int>, third array<int>, tokens array<bigint>",
+    sets = map_rows(texts, {"text": F.col("text"), "slot": _slot(F.col("id"))}, f"class bigint, {schema}",
                     expand, 512).join(wanted, "class", "left_semi")
-    # Copies share marked slots by chance; each class is compared once.
-    sets = stored(sets.dropDuplicates(["class"]), "sets")
-    a = sets.select(*(F.col(c).alias(f"a_{c}") for c in sets.columns))
-    b = sets.select(*(F.col(c).alias(f"b_{c}") for c in sets.columns))
-    both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    either = F.size("a_tokens") + F.size("b_tokens") - both
-    return (pairs.join(a, F.col("a") == F.col("a_class")).join(b, F.col("b") == F.col("b_class"))
-            .where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-            .where(100 * both >= percent * either).select("a", "b"))
+    # Copies share marked slots by chance; each class is compared once. The rows stay dealt by class, so
+    # that both sides of a comparison can use them without moving them again.
+    return sets.dropDuplicates(["class"])
 
 
 def keep_first(docs: DataFrame, linked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

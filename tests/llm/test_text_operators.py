@@ -49,14 +49,12 @@ def test_near_duplicates_equal_brute_force(spark):
 def test_copies_are_compared_once(spark, monkeypatch):
     sizes = []
 
-    def stored(df, name):
-        found = kept(df, name)
-        if name == "sets":
-            sizes.append((found.count(), found.select("class").distinct().count()))
-        return found
-
-    kept = jaccard.stored
-    monkeypatch.setattr(jaccard, "stored", stored)
+    def both(pairs, sets):
+        sizes.append((sets.count(), sets.select("class").distinct().count()))
+        return kept(pairs, sets)
+
+    kept = jaccard._both
+    monkeypatch.setattr(jaccard, "_both", both)
     monkeypatch.setattr(jaccard, "MARKS", 64)  # so few that all copies share marked slots
     text = " ".join(f"w{i}" for i in range(60))
     docs = _docs(spark, [(i, text + " end" * (i % 2), "en") for i in range(400)])
