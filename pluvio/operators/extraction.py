@@ -65,7 +65,9 @@ def endpoint_outcomes(responses: DataFrame) -> DataFrame:
     so identical repeated captures need no separate de-duplication pass.
     """
     classified = classify_responses(responses)
-    first = F.min(F.struct("fetched_at", "error_kind", "error"))
+    # Of failures at the same time, the kind that is checked first is reported.
+    checked = F.array_position(F.array(*map(F.lit, ERROR_KINDS)), F.col("error_kind"))
+    first = F.min(F.struct("fetched_at", checked.alias("checked"), "error_kind", "error"))
     agg = classified.groupBy("run_id", "city", "endpoint").agg(
         F.min(F.when(F.col("succeeded"), F.col("fetched_at"))).alias("success_at"),
         first.alias("first"),
@@ -106,6 +108,30 @@ def combine_endpoints(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_on_demand(outcomes: DataFrame, runs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per run and location, when the forecast is fetched only after the current weather succeeded.
+
+    One row per row of ``runs`` and registry location, those without any response included.
+    ``keys`` holds the storage keys of what lands, current first. The error is that of the
+    endpoint that ended the location's extraction.
+    """
+    result = ["status", "storage_key", "error_kind", "error"]
+    both = outcomes.groupBy("run_id", "city").agg(*(
+        F.max(F.when(F.col("endpoint") == e, F.struct(*result))).alias(e) for e in ENDPOINTS))
+    rows = (runs.crossJoin(locations.select(F.col("name").alias("city")).distinct())
+            .join(both, ["run_id", "city"], "left"))
+    succeeded = {e: F.coalesce(F.col(e)["status"] == "success", F.lit(False)) for e in ENDPOINTS}
+    ok = succeeded["current"] & succeeded["forecast"]
+    ended = F.when(succeeded["current"], F.col("forecast")).otherwise(F.col("current"))
+    return rows.select(
+        "run_id", "city", F.when(ok, "success").otherwise("error").alias("status"),
+        F.array_compact(F.array(
+            F.when(succeeded["current"], F.col("current.storage_key")),
+            F.when(ok, F.col("forecast.storage_key")))).alias("keys"),
+        F.when(~ok, F.coalesce(ended["error_kind"], F.lit("transport"))).alias("error_kind"),
+        F.when(~ok, F.coalesce(ended["error"], F.lit("Transfer failed: no response"))).alias("error"))
+
+
 def extraction_outcomes(responses: DataFrame) -> DataFrame:
     return combine_endpoints(endpoint_outcomes(responses)).drop("started_at")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.config import parse_date
+from pluvio.functions.jsonprobe import top_level_keys
 
 # Lake roots in order of preference: the canonical root, then two legacy ones.
 ROOTS = ["data/raw/owm/", "data/raw/raw/owm/", "data/owm/"]
@@ -146,6 +147,40 @@ def chosen_objects(objects: DataFrame, date=None, endpoints: list[str] | None =
     return scanned.join(chosen.select("object_key"), "object_key", "left_semi")
 
 
+def audit_copy(sources: DataFrame, copy: DataFrame) -> DataFrame:
+    """Compare lake objects with a compacted copy of them, per landing date and endpoint.
+
+    ``sources`` comes from :func:`chosen_objects`; ``copy`` has source_key, endpoint, landing_date, city
+    and payload. Payloads are compared as parsed JSON, so white space and the order of keys don't
+    matter. Bodies that are no JSON object are not expected in the copy.
+    """
+    group = ["landing_date", "endpoint"]
+    whole = F.to_json(F.try_parse_json(F.col("body")))
+    wanted = sources.select("object_key", *group, top_level_keys(F.col("body")).isNotNull().alias("parsable"),
+                            F.xxhash64(whole).alias("content"), F.length(whole).alias("length"))
+    found = F.to_json(F.try_parse_json(F.col("payload")))
+    copied = copy.groupBy(F.col("source_key").alias("object_key")).agg(
+        F.min(F.xxhash64(found)).alias("least"), F.max(F.xxhash64(found)).alias("most"),
+        F.max(F.length(found)).alias("copied_length"))
+    same = ((F.col("content") == F.col("least")) & (F.col("content") == F.col("most"))
+            & (F.col("length") == F.col("copied_length")))
+    here = F.col("copied_length").isNotNull()
+    checked = wanted.join(copied, "object_key", "left").groupBy(*group).agg(
+        F.count(F.lit(1)).alias("source_files"),
+        F.count_if(~F.col("parsable")).alias("unparsable"),
+        F.count_if(F.col("parsable") & ~here).alias("lost"),
+        F.count_if(F.col("parsable") & here & ~same).alias("changed"))
+    held = copy.groupBy(*group).agg(F.count(F.lit(1)).alias("compacted"),
+                                    F.array_sort(F.collect_set("city")).alias("cities"))
+    match = (checked["landing_date"].eqNullSafe(held["landing_date"])
+             & (checked["endpoint"] == held["endpoint"]))
+    return checked.join(held, match, "left").select(
+        checked["landing_date"], checked["endpoint"], "source_files", "unparsable",
+        F.coalesce("compacted", F.lit(0)).cast("bigint").alias("compacted"), "lost", "changed",
+        F.coalesce("cities", F.array().cast("array<string>")).alias("cities"),
+        ((F.col("lost") == 0) & (F.col("changed") == 0)).alias("complete"))
+
+
 def _first_match(key: Column, pattern: str) -> Column:
     found = F.regexp_extract(key, pattern, 1)
     return F.when(found != "", found)

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 
 from pluvio import schemas
 from pluvio.config import parse_date
-from pluvio.operators import daily, flatten, lake, staging
+from pluvio.operators import coverage, daily, flatten, lake, staging
 from pluvio.session import ensure_utc, fresh_subdir
 from pluvio.sources import tables, warehouse
 
@@ -44,12 +43,16 @@ def load_landing_date(spark: SparkSession, tables_dir: str, date=None, dry_run:
     """Flatten every payload landed on ``date`` into the raw tables, as :func:`load_objects`."""
     ensure_utc(spark)
     landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir), parse_date(date))
-    return load_objects(landed, _warehouse_dir(spark, warehouse_dir, "load"), dry_run)
+    counts = load_objects(landed, _warehouse_dir(spark, warehouse_dir, "load"), dry_run).drop("landing_date")
+    # Endpoints without a file that day are reported too.
+    empty = spark.createDataFrame([(e, 0, 0, 0) for e in lake.ENDPOINTS], counts.schema)
+    return counts.unionByName(empty).groupBy("endpoint").agg(
+        *(F.sum(c).alias(c) for c in ("files", "rejected", "rows_appended")))
 
 
 def load_whole_lake(spark: SparkSession, tables_dir: str, dry_run: bool = False,
                     warehouse_dir: str | None = None) -> DataFrame:
-    """The backfill: every landed date at once, as :func:`load_objects`."""
+    """The backfill: every landed date at once, with counts for each, as :func:`load_objects`."""
     ensure_utc(spark)
     landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir))
     return load_objects(landed, _warehouse_dir(spark, warehouse_dir, "load"), dry_run)
@@ -58,41 +61,35 @@ def load_whole_lake(spark: SparkSession, tables_dir: str, dry_run: bool = False,
 def load_objects(landed: DataFrame, out: str, dry_run: bool = False) -> DataFrame:
     """Flatten lake objects into the raw tables under ``out``.
 
-    Returns one row per endpoint with files read, files refused and rows
-    appended. Rejected files go to a quarantine table with their reasons.
-    Without objects no table is written. Loading the same objects twice appends
+    Returns one row per landing date and endpoint with files read, files refused and rows
+    appended; the date is NULL for keys that hold none. Rejected files go to a quarantine table
+    with their reasons. Without objects no table is written. Loading the same objects twice appends
     their rows twice, as an append-only load does; use the upsert jobs to
     replace instead.
     """
     spark = landed.sparkSession
+    landed = landed.drop("year", "month", "day")
+    if not dry_run:
+        landed = warehouse.stage_copy(spark, landed, out)
+    refused = flatten.quarantine_payloads(landed).select("object_key", "reason")
+    rows = {"current": flatten.flatten_current(landed), "forecast": flatten.flatten_forecast(landed)}
     if not dry_run:
-        landed = warehouse.stage_copy(spark, landed.drop("year", "month", "day"), out)
-    files = landed.groupBy("endpoint").agg(F.count(F.lit(1)).alias("files"))
-    refused = flatten.quarantine_payloads(landed)
-    rejected = refused.groupBy("endpoint").agg(F.count(F.lit(1)).alias("rejected"))
-    appended = {}
-    for endpoint in lake.ENDPOINTS if not landed.isEmpty() else []:
-        rows = (flatten.flatten_current if endpoint == "current" else flatten.flatten_forecast)(
-            landed).drop("object_key")
-        if dry_run:
-            appended[endpoint] = rows.count()
-            continue
-        seen = Observation(f"appended_{endpoint}")
-        observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-        warehouse.append_raw(observed, f"{out}/raw_{endpoint}")
-        appended[endpoint] = int(seen.get.get("rows", 0) or 0)
-    if appended and not dry_run:
-        (refused.join(landed.select("object_key", "landing_date").distinct(), "object_key")
+        # Parsed once: the written rows are counted by file and appended.
+        refused = warehouse.stage_copy(spark, refused, out)
+        rows = {endpoint: warehouse.stage_copy(spark, flat, out) for endpoint, flat in rows.items()}
+    keys = ["landing_date", "endpoint"]
+    if not dry_run and not landed.isEmpty():
+        for endpoint, flat in rows.items():
+            warehouse.append_raw(flat.drop("object_key"), f"{out}/raw_{endpoint}")
+        (refused.join(landed.select("object_key", *keys), "object_key")
          .write.mode("append").parquet(f"{out}/quarantine"))
-    counts = spark.createDataFrame(
-        [(e, n) for e, n in appended.items()], "endpoint string, rows_appended bigint")
-    spine = spark.createDataFrame([("current",), ("forecast",)], "endpoint string")
-    report = (spine.join(files, "endpoint", "left").join(rejected, "endpoint", "left")
-              .join(counts, "endpoint", "left"))
-    return report.select(
-        "endpoint", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-        F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"))
+    loaded = (rows["current"].select("object_key").unionByName(rows["forecast"].select("object_key"))
+              .groupBy("object_key").agg(F.count(F.lit(1)).alias("rows")))
+    files = (landed.select("object_key", *keys).join(refused, "object_key", "left")
+             .join(loaded, "object_key", "left"))
+    return files.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("files"), F.count("reason").alias("rejected"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_appended"))
 
 
 def merge_rows(target: DataFrame, source: DataFrame, columns: list[str]) -> DataFrame:
@@ -109,6 +106,32 @@ def merge_rows(target: DataFrame, source: DataFrame, columns: list[str]) -> Data
     return kept.select(*columns).unionByName(picked)
 
 
+def backfill_gaps(spark: SparkSession, tables_dir: str, start_date="2030-06-01", end_date="2030-06-28",
+                  warehouse_dir: str | None = None) -> DataFrame:
+    """Fill locations and dates without observations from payloads that the lake still holds.
+
+    Both dates count. Returns one row per gap: city, obs_date, rows_added and filled. Only rows of gaps are
+    appended to the raw current table, each once, so nothing is doubled and a second run in the same
+    warehouse folder adds nothing.
+    """
+    ensure_utc(spark)
+    out = _warehouse_dir(spark, warehouse_dir, "backfill")
+    path = raw_table(spark, tables_dir, out, "current")
+    locations = tables.locations(spark, tables_dir)
+    raw = warehouse.read_raw(spark, path, schemas.RAW_CURRENT)
+    gaps = warehouse.stage_copy(
+        spark, coverage.missing_dates(raw, locations, parse_date(start_date), parse_date(end_date)), out)
+    landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir), endpoints=["current"])
+    found = warehouse.stage_copy(spark, flatten.flatten_current(landed), out)
+    filling = warehouse.stage_copy(spark, coverage.rows_of(found, locations, "object_key").join(
+        gaps, ["city", "obs_date"], "left_semi"), out)
+    warehouse.append_raw(found.join(filling, "object_key", "left_semi").drop("object_key"), path)
+    added = filling.groupBy("city", "obs_date").agg(F.count(F.lit(1)).alias("rows"))
+    rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    return gaps.join(added, ["city", "obs_date"], "left").select(
+        "city", "obs_date", rows.alias("rows_added"), (rows > 0).alias("filled"))
+
+
 def _upsert(spark: SparkSession, tables_dir: str, endpoint: str, date, warehouse_dir):
     ensure_utc(spark)
     out = _warehouse_dir(spark, warehouse_dir, f"upsert_{endpoint}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.config import HEALTH_DAYS, STATUS_DAYS
-from pluvio.operators import comparison, daily, diagnostics, health, quality
+from pluvio.operators import accuracy, comparison, daily, diagnostics, health, quality
 from pluvio.operators import staging, status
 from pluvio.plans import marts
 from pluvio.session import ensure_utc
@@ -165,6 +165,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.late_arrivals(tables.raw_current(spark, tables_dir))
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accuracy.forecast_accuracy(tables.raw_forecast(spark, tables_dir),
+                                      tables.raw_current(spark, tables_dir))
+
+
 def api_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.api_name_map(tables.raw_current(spark, tables_dir),
                                     tables.raw_forecast(spark, tables_dir),

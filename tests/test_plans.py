@@ -96,14 +96,20 @@ def test_second_upsert_changes_nothing(spark, small_dir, tmp_path):
 
 
 def test_whole_lake_holds_every_date(spark, small_dir, tmp_path):
-    whole = {r.endpoint: r for r in load.load_whole_lake(
+    whole = {(r.landing_date, r.endpoint): r for r in load.load_whole_lake(
         spark, small_dir, warehouse_dir=str(tmp_path / "whole")).collect()}
     objects = lake.chosen_objects(tables.lake_objects(spark, small_dir))
+    assert len({day for day, _ in whole}) > 1
     assert sum(r.files for r in whole.values()) == objects.count()
-    for endpoint, found in whole.items():
-        assert spark.read.parquet(str(tmp_path / "whole" / f"raw_{endpoint}")).count() == found.rows_appended
+    for endpoint in lake.ENDPOINTS:
+        appended = sum(r.rows_appended for r in whole.values() if r.endpoint == endpoint)
+        assert spark.read.parquet(str(tmp_path / "whole" / f"raw_{endpoint}")).count() == appended
     refused = spark.read.parquet(str(tmp_path / "whole" / "quarantine")).count()
     assert refused == sum(r.rejected for r in whole.values())
+    for r in load.load_landing_date(spark, small_dir, DAY, warehouse_dir=str(tmp_path / "day")).collect():
+        assert tuple(r)[1:] == tuple(whole[DAY, r.endpoint])[2:]
+    dry = load.load_whole_lake(spark, small_dir, dry_run=True).collect()
+    assert {(r.landing_date, r.endpoint): r for r in dry} == whole
 
 
 def test_date_without_payloads_writes_no_table(spark, small_dir, tmp_path):
