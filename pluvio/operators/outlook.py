@@ -55,3 +55,22 @@ def five_day_outlook(stg: DataFrame) -> DataFrame:
     return days.join(conditions, key, "left").select(
         *key, "intervals", "min_temp_c", "max_temp_c", "max_precip_probability_pct", "rain_mm",
         "snow_mm", "dominant_weather", "ingested_at")
+
+
+def heat_waves(summary: DataFrame, threshold_c: float = 40.0, min_days: int = 2) -> DataFrame:
+    """Spells of at least ``min_days`` consecutive days that reach ``threshold_c``, per location.
+
+    A location is a name and its coordinates. A day without rows or without a highest temperature
+    ends a spell. Of several days with the peak temperature the first is reported.
+    """
+    place = ["city_name", "latitude", "longitude"]
+    hot = (summary.groupBy(*place, "weather_date").agg(F.max("max_temp_c").alias("high"))
+           .where(F.col("high") >= threshold_c))
+    # Along consecutive days the date and the row number rise together.
+    order = F.row_number().over(Window.partitionBy(*place).orderBy("weather_date"))
+    spells = (hot.withColumn("spell", F.unix_date("weather_date") - order).groupBy(*place, "spell")
+              .agg(F.min("weather_date").alias("start_date"), F.max("weather_date").alias("end_date"),
+                   F.count(F.lit(1)).alias("days"), F.min(F.struct(-F.col("high"), "weather_date")).alias("peak"),
+                   F.max("high").alias("peak_temp_c")))
+    return spells.where(F.col("days") >= min_days).select(
+        *place, "start_date", "end_date", "days", "peak_temp_c", F.col("peak.weather_date").alias("peak_date"))

@@ -78,11 +78,13 @@ def check_range(stg_current: DataFrame, min_temp: float = TEMP_MIN,
 def quality_suite(models: dict[str, DataFrame]) -> DataFrame:
     """The twenty declared tests: failures and pass flag per test.
 
-    Each model is read once. The comparison is first grouped by city, which
+    Only models that are given are tested, and each is read once. The comparison is first grouped by city, which
     also tells the names that occur twice.
     """
     parts = []
     for name, columns in NOT_NULL.items():
+        if name not in models:
+            continue
         rows = models[name]
         tests = [(c, "not_null", F.count_if(F.col(c).isNull())) for c in columns]
         if name == "city_weather_daily":

@@ -99,5 +99,9 @@ def temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.temperature_trends(daily.city_weather_daily(staged_current(spark, tables_dir)))
 
 
+def heat_waves(spark: SparkSession, tables_dir: str, threshold_c: float = 40.0, min_days: int = 2) -> DataFrame:
+    return outlook.heat_waves(daily.city_weather_daily(staged_current(spark, tables_dir)), threshold_c, min_days)
+
+
 def five_day_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.five_day_outlook(staged_forecast(spark, tables_dir))
