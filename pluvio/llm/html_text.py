@@ -8,8 +8,10 @@ with their marks, and table cells aligned in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from textwrap import wrap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,14 +49,21 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
-#: Lists and tables in each other, as deep as their layout is kept.
+#: Lists and tables in each other are set further and further in up to this depth. Deeper
+#: items keep their marks and deeper rows their lines, but start where the text around them does.
 DEEPEST = 40
+#: Lines of a cell are wrapped between words at this length, unless it stands at its table's right edge.
+CELL_LINE = 80
+#: Cells line up within so many letters of a line; further right, two spaces part them.
+ALIGNED = 400
+#: The most columns and rows that a cell may span, as in browsers.
+SPANS = {"colspan": 1000, "rowspan": 65534}
 
 
 class Element:
     """A node of the page: its tag, whether it shows, and its children in order."""
 
-    __slots__ = ("tag", "shown", "start", "label", "children")
+    __slots__ = ("tag", "shown", "start", "label", "spans", "children")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag = tag
@@ -62,9 +71,17 @@ class Element:
                           or _HIDDEN.search(attributes.get("style") or ""))
         self.start = attributes.get("start")
         self.label = attributes.get("label") if tag in ("option", "optgroup") else None
+        self.spans = (_span(attributes, "colspan"), _span(attributes, "rowspan")) if tag in ("td", "th") else (1, 1)
         self.children: list[Element | str] = []
 
 
+def _span(attributes: dict[str, str | None], name: str) -> int:
+    """How many columns or rows a cell takes; rowspan=0 means all that follow."""
+    number = re.match(r"[ \t\n\r\f]*\+?([0-9]{1,9})", attributes.get(name) or "1")
+    wanted = int(number[1]) if number else 1
+    return min(wanted, SPANS[name]) or (SPANS[name] if name == "rowspan" else 1)
+
+
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page, with the end tags that authors may leave out."""
 
@@ -176,7 +193,7 @@ class Page:
 def render(root: Element, depth: int = 0) -> list[str]:
     """The lines of an element.
 
-    Only lists and tables recurse; below ``DEEPEST`` they are read as plain blocks.
+    Only lists and tables recurse, down to ``DEEPEST``.
     """
     page = Page()
     work: list[tuple[Element | str | None, str, bool]] = [(c, "", False) for c in reversed(root.children)]
@@ -207,35 +224,55 @@ def render(root: Element, depth: int = 0) -> list[str]:
             children = node.children
             if node.label:  # shown instead of a choice's text, or above a group of choices
                 children = [node.label] if node.tag == "option" else [node.label, *children]
+            elif node.tag in ("ul", "ol"):
+                children = [_with_mark(child, mark) for mark, child in marked(node)]
+            elif node.tag in ("td", "th"):
+                children = [" ", *children]
             work += [(child, "", kept) for child in reversed(children)]
     return page.finish()
 
 
-def items(element: Element, depth: int) -> list[str]:
-    """A list: each item after its mark, further lines indented to match."""
-    lines: list[str] = []
+def marked(element: Element) -> Iterator[tuple[str, Element | str]]:
+    """The children of a list, items with their marks."""
     start = element.start or ""
     number = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
     for child in element.children:
+        if isinstance(child, str) or child.tag != "li":
+            yield "", child
+        elif child.shown:
+            yield f"{number}. " if element.tag == "ol" else "- ", child
+            number += 1
+
+
+def _with_mark(child: Element | str, mark: str) -> Element | str:
+    if not mark:
+        return child
+    item = Element("li", {})
+    item.children = [mark, *child.children]
+    return item
+
+
+def items(element: Element, depth: int) -> list[str]:
+    """A list: each item after its mark, further lines indented to match."""
+    lines: list[str] = []
+    for mark, child in marked(element):
         if isinstance(child, str):
             lines += [child.strip()] if child.strip() else []
             continue
         if not child.shown:
             continue
         holder = Element("div", {})
-        holder.children = child.children if child.tag == "li" else [child]
-        mark = f"{number}. " if element.tag == "ol" else "- "
-        number += child.tag == "li"
+        holder.children = child.children if mark else [child]
         for i, line in enumerate(render(holder, depth)):
-            lead = (" " * len(mark) if i else mark) if child.tag == "li" else ""
-            lines.append((lead + line).rstrip())
+            lines.append(((" " * len(mark) if i else mark) + line).rstrip())
     return lines
 
 
 def table(element: Element, depth: int) -> list[str]:
     """A table: cells of a column start at the same place; other content stands above."""
     above: list[str] = []
-    rows: list[list[list[str]]] = []
+    rows: list[list[tuple[int, int, list[str]]]] = []  # cells: first column, the one after it, lines
+    covered: dict[int, tuple[int, int]] = {}  # where cells from above reach down: last row, next column
     work = list(reversed(element.children))
     while work:
         node = work.pop()
@@ -246,26 +283,66 @@ def table(element: Element, depth: int) -> list[str]:
         elif node.tag in ("thead", "tbody", "tfoot"):
             work += reversed(node.children)
         elif node.tag == "tr":
-            cells = [c for c in node.children if isinstance(c, Element) and c.tag in ("td", "th")]
-            rows.append([render(c, depth) or [""] for c in cells if c.shown])
-            for other in node.children:
-                if isinstance(other, Element) and other.tag not in ("td", "th"):
-                    work.append(other)
-                elif isinstance(other, str) and other.strip():
-                    above.append(other.strip())
+            column, row = 0, []
+            for child in node.children:
+                if isinstance(child, str):
+                    above += [child.strip()] if child.strip() else []
+                elif child.tag not in ("td", "th"):
+                    work.append(child)
+                elif child.shown:
+                    while covered.get(column, (-1, 0))[0] >= len(rows):
+                        column = covered[column][1]
+                    wide, tall = child.spans
+                    if tall > 1:
+                        covered[column] = len(rows) + tall - 1, column + wide
+                    row.append((column, column + wide, render(child, depth) or [""]))
+                    column += wide
+            rows.append(row)
         else:
             holder = Element("div", {})
             holder.children = [node]
             above += render(holder, depth)
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(line) for row in rows if i < len(row) for line in row[i]), default=0)
-              for i in range(columns)]
-    lines = []
+    return above + aligned(rows)
+
+
+def aligned(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
+    """Lay out the cells of a table, each given by its first column, the one after it and its lines."""
+    columns = sorted({first for row in rows for first, _, _ in row})
+    edges: list[list[tuple[int, int]]] = [[] for _ in range(len(columns) + 1)]  # cells that end there
+    placed = []
     for row in rows:
-        for i in range(max(map(len, row), default=0)):
-            parts = [(cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(parts).rstrip())
-    return above + lines
+        placed.append([])
+        for first, after, lines in row:
+            first, after = bisect_left(columns, first), bisect_left(columns, after)
+            if after < len(columns):
+                lines = [part for line in lines for part in _wrapped(line)]
+            edges[after].append((first, min(max(map(len, lines)), CELL_LINE)))
+            placed[-1].append((first, lines))
+    starts = [0]
+    for ended in edges[1:-1]:
+        starts.append(max([starts[-1], *(starts[first] + width + 2 for first, width in ended)]))
+    found = []
+    for row in placed:
+        height = max((len(lines) for _, lines in row), default=0)
+        parts: list[list[str]] = [[] for _ in range(height)]
+        ends = [0] * height
+        for first, lines in row:
+            for i, line in enumerate(lines):
+                if line:
+                    indented = len(line) - len(line.lstrip(" "))
+                    gap = max(min(starts[first], ALIGNED - indented) - ends[i], 2 if ends[i] else 0)
+                    parts[i] += " " * gap, line
+                    ends[i] += gap + len(line)
+        found += ["".join(line).rstrip() for line in parts]
+    return found
+
+
+def _wrapped(line: str) -> list[str]:
+    """A line cut between words where it grows too long; longer words stay whole."""
+    if len(line) <= CELL_LINE:
+        return [line]
+    return wrap(line, CELL_LINE, expand_tabs=False, replace_whitespace=False, break_long_words=False,
+                break_on_hyphens=False)
 
 
 def page_text(html: str) -> str:
@@ -279,8 +356,9 @@ def page_text(html: str) -> str:
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """The visible text of every page.
 
-    Returns page_id and text. Null and empty pages give an empty text; broken markup is
-    read as far as it can be; repeated rows are rendered each.
+    Returns page_id and text. Null and empty pages give an empty text, and an empty table an empty
+    result; broken markup is read as far as it can be; repeated rows are rendered each. Very long pages
+    are rendered whole, in memory in proportion to their length. Other columns are ignored, whatever their names.
     """
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         for page_id, html in rows:

@@ -3,7 +3,7 @@
 A byte-level BPE vocabulary is compiled into a deterministic transducer. It
 reads a word byte by byte, and every transition carries the number of tokens
 by which the count of the text read so far changes. Transitions are compiled
-when they are first needed and kept for the life of the worker.
+when they are first needed and kept for later texts, until there are too many states.
 
 What a stretch of text does to the transducer is a state map: from each state
 at its start to the state at its end and the tokens counted. State
@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import regex
 from pyspark.sql import DataFrame
@@ -50,16 +51,31 @@ class CountingTransducer:
 
     START = 0
 
-    def __init__(self, vocabulary: Iterable[bytes], merges: Iterable[tuple[bytes, bytes]]):
+    def __init__(self, vocabulary: Iterable[bytes], merges: Iterable[tuple[bytes, bytes]],
+                 max_states: int = 200_000):
+        self._max = max_states
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self._tokens = {t for t in vocabulary if len(self.merge(t)) == 1}
         self._growing = {t[:i] for t in self._tokens for i in range(len(t))}
+        self._start_again()
+
+    def _start_again(self, state: int = START) -> int:
+        """Forget what was compiled, except for ``state``. Returns its new number."""
+        kept = self._states[state] if state != self.START else None
         self._follows: dict[tuple[bytes, bytes], bool] = {}
         # A state: (text since a possible token start, last token before it, relative count)
-        start = ((b"", None, 0),)
-        self._states = [start]
-        self._numbers = {start: self.START}
-        self._edges: list[StateMap] = [{}]  # for each state: byte -> (state, tokens)
+        self._states: list[tuple] = []
+        self._numbers: dict[tuple, int] = {}
+        self._edges: list[StateMap] = []  # for each state: byte -> (state, tokens)
+        first = self._number(((b"", None, 0),))
+        return self._number(kept) if kept else first
+
+    def _number(self, state: tuple) -> int:
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
+            self._states.append(state)
+            self._edges.append({})
+        return number
 
     def merge(self, text: bytes) -> list[bytes]:
         """The tokens of a short text, by applying the merges in their order."""
@@ -89,10 +105,7 @@ class CountingTransducer:
                               and self._may_follow(last, text + added))
         after = (*((text + added, last, count - emitted) for text, last, count in starts
                    if text + added in self._growing), (b"", token, 0))
-        number = self._numbers.setdefault(after, len(self._states))
-        if number == len(self._states):
-            self._states.append(after)
-            self._edges.append({})
+        number = self._number(after)
         self._edges[state][byte] = number, emitted
         return number, emitted
 
@@ -105,21 +118,27 @@ class CountingTransducer:
             total += edge[1]
         return state, total
 
-    def count(self, word: bytes, chunk: int = 1024) -> int:
-        """Tokens of one word; long ones by composing the state maps of their chunks."""
-        if len(word) <= chunk:
-            return self.run(self.START, word)[1]
-        chunks = [word[i:i + chunk] for i in range(0, len(word), chunk)]
-        return compose_all(self.state_maps(chunks))[self.START][1]
-
-    def state_maps(self, chunks: list[bytes]) -> list[StateMap]:
+    def count(self, word: bytes, chunk: int = 1024, at_once: int = 64) -> int:
+        """Tokens of one word; long ones by composing the state maps of their chunks, some at once."""
+        state, total = self.START, 0
+        for some in batched(range(0, len(word), chunk), at_once):
+            if len(self._states) + len(self._follows) > self._max:
+                state = self._start_again(state)
+            if len(word) <= chunk:
+                return self.run(state, word)[1]
+            maps = self.state_maps([word[i:i + chunk] for i in some], state)
+            state, tokens = compose_all(maps)[state]
+            total += tokens
+        return total
+
+    def state_maps(self, chunks: list[bytes], entry: int = START) -> list[StateMap]:
         """The map of each chunk, for every state in which it can be entered.
 
-        Chunks start from the first state, a guess that is right for the first
-        chunk. Each round then adds the states in which the chunk before
+        The first is entered in ``entry``; for the others the first state is a guess. Each round then adds the states in which the chunk before
         can end, until nothing is new.
         """
         maps: list[StateMap] = [{self.START: self.run(self.START, c)} for c in chunks]
+        maps[0][entry] = self.run(entry, chunks[0])
         changed = True
         while changed:
             changed = False
@@ -148,7 +167,8 @@ def compose_all(maps: list[StateMap]) -> StateMap:
 class TokenCounter:
     """Token counts of whole texts for a byte-level BPE ``tokenizers`` file."""
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 800_000):
+    def __init__(self, tokenizer_json: str, max_pieces: int = 800_000, longest: int = 64,
+                 max_states: int = 200_000):
         spec = json.loads(tokenizer_json)
         if spec["model"]["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("only byte-level BPE tokenizers can be compiled")
@@ -160,10 +180,10 @@ class TokenCounter:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self._transducer = CountingTransducer(
             [raw(t) for t in spec["model"]["vocab"] if t not in special],
-            [(raw(a), raw(b)) for a, b in pairs])
+            [(raw(a), raw(b)) for a, b in pairs], max_states)
         self._special = regex.compile("|".join(map(regex.escape, sorted(special)))) if special else None
         self._words = regex.compile(SPLIT_PATTERN)
-        self._max = max_pieces
+        self._max, self._longest = max_pieces, longest
         self._later: dict[str, int] = {}
 
     def count(self, text: str) -> int:
@@ -178,7 +198,11 @@ class TokenCounter:
                 missing = set(rest)
             for key in missing:
                 later[key] = self._count_piece(piece_text(key))
-            return self._count_piece(first) + sum([later[key] for key in rest])
+            total = self._count_piece(first) + sum([later[key] for key in rest])
+            for key in missing:  # long pieces hardly repeat
+                if len(key) > self._longest:
+                    del later[key]
+            return total
 
     def _count_piece(self, piece: str) -> int:
         """Special strings count as one token each and split the text around them."""
@@ -200,7 +224,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
 
     Returns doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than
     ``limit`` tokens). Null and empty texts have 0 bytes and 0 tokens; repeated
-    rows are counted each.
+    rows are counted each; an empty table gives an empty result. Very long texts are counted whole.
+    Other columns are ignored, whatever their names.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 

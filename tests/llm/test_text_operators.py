@@ -178,3 +178,38 @@ def test_deeply_nested_pages_render():
     assert html_text.page_text("<div>" * 5000 + "deep") == "deep"
     nested = html_text.page_text("<ul><li>" * 3000 + "deep")
     assert nested.endswith("deep")
+    items = html_text.page_text("<ol>" * 50 + "<li>a<li>b" + "</ol>" * 50 + "c")
+    assert items == "1. a\n2. b\n\nc"
+    cells = html_text.page_text("<table><tr><td>" * 50 + "a<td>b")
+    assert cells.split() == ["a", "b"]
+
+
+@pytest.mark.parametrize("html,text", [
+    ("<table><tr><th colspan=2>both<th>n<tr><td>a<td>b<td>1</table>", "both  n\na  b  1"),
+    ("<table><tr><th colspan=2>a long heading<th>n<tr><td>a<td>b<td>1</table>",
+     "a long heading  n\na  b            1"),
+    ("<table><tr><td rowspan=2>x<td>1<td>2<tr><td>3<td>4<tr><td>y<td>5</table>", "x  1  2\n   3  4\ny  5"),
+    ("<table><tr><td rowspan=0>x<td>1<tr><td>2<tr><td>3</table>", "x  1\n   2\n   3"),
+    ("<table><tr><td colspan=odd>x<td>1<tr><td>y<td>2</table>", "x  1\ny  2"),
+])
+def test_cells_stand_under_their_headings(html, text):
+    assert html_text.page_text(html) == text
+
+
+def test_wide_tables_keep_all_text_in_proportion():
+    long = " ".join(f"w{i}" for i in range(5000))
+    html = f"<table><tr><td>{long}<td>end<tr><td>{'x' * 30000}<td>last" + "<tr><td>a<td>b" * 2000 + "</table>"
+    text = html_text.page_text(html)
+    assert sorted(text.split()) == sorted([*long.split(), "end", "x" * 30000, "last", *["a", "b"] * 2000])
+    assert len(text) < 10 * len(html)
+    last_column = html_text.page_text(f"<table><tr><td>a<td>{long}</table>")
+    assert last_column == f"a  {long}"  # nothing stands beside it
+    far = "<tr><td>" + "<td>".join(["y" * 80] * 1000) + "<tr><td colspan=999><td>z" * 1000
+    assert len(html_text.page_text(f"<table>{far}</table>")) < 10 * len(far) + 500 * 1000
+
+
+def test_repeated_pages_and_other_columns(spark):
+    pages = spark.createDataFrame([(1, "<p>x", "a", 1), (1, "<p>x", "b", 2)],
+                                  "page_id bigint, html string, text string, id int")
+    assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, "x"), (1, "x")]
+    assert html_text.extract_text(pages.where("false")).collect() == []

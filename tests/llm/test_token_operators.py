@@ -96,6 +96,17 @@ def test_state_maps_of_long_words_compose():
         assert machine.count(word, chunk=16) == machine.run(machine.START, word)[1]
 
 
+def test_few_remembered_states_give_the_same_counts():
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    small = token_counts.TokenCounter(spec, max_pieces=5, max_states=50)
+    random = np.random.default_rng(8)
+    letters = list("etaoinshrdlu漢字é")
+    texts = [t for t in TEXTS if t] + ["".join(random.choice(letters, 90_000)), "".join(random.choice(letters, 300))]
+    assert [small.count(t) for t in texts] == [len(_ids("byte_bpe_50k.json", t)) for t in texts]
+    assert len(small._transducer._states) < 90_000 and max(map(len, small._later)) <= 64
+
+
 def test_codec_round_trip(docs):
     ranks = bpe_codec.read_ranks(_file("byte_bpe_multi_50k.tiktoken"))
     import tiktoken
