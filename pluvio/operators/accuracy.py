@@ -1,4 +1,4 @@
-"""Forecasts judged by the observations that followed."""
+"""Forecasts judged by the observations that followed, and corrected by what that teaches."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 #: An observation counts for a forecast up to so many seconds from its time.
 NEAR = 5400
+#: A city's forecasts are corrected once so many of them have been judged.
+ENOUGH = 30
 
 
-def forecast_accuracy(raw_forecast: DataFrame, raw_current: DataFrame) -> DataFrame:
-    """Per city and days ahead: how far temperature forecasts were off.
+def judged_forecasts(raw_forecast: DataFrame, raw_current: DataFrame) -> DataFrame:
+    """Temperature forecasts with the actual temperature: city_name, dt, ingested_at, temp and actual.
 
     The actual temperature is the mean of the observations within 90 minutes of the forecast's time.
     Forecasts without one are left out, and so are those for times before their fetch. Reloaded forecasts and
-    repeated polls count once. Returns the number of forecasts, and their mean, mean absolute and root
-    mean squared error.
+    repeated polls count once.
 
     Observations are filed by stretches as long as the whole window, so each forecast time looks into two
     of them. It is looked up once for all forecasts made for it.
@@ -31,15 +32,47 @@ def forecast_accuracy(raw_forecast: DataFrame, raw_current: DataFrame) -> DataFr
     actual = (times.join(seen, ["city_name", "stretch"])
               .where(f"seen_at >= dt - {NEAR} AND seen_at < dt + {NEAR}")
               .groupBy("city_name", "dt").agg(F.avg("seen").alias("actual")))
+    return forecasts.join(actual, ["city_name", "dt"])
+
+
+def forecast_accuracy(raw_forecast: DataFrame, raw_current: DataFrame) -> DataFrame:
+    """Per city and days ahead: how far the :func:`judged_forecasts` were off.
+
+    Returns the number of forecasts, and their mean, mean absolute and root mean squared error.
+    """
     error = F.col("temp") - F.col("actual")
     ahead = F.floor((F.col("dt") * 1_000_000 - F.unix_micros("ingested_at")) / 86_400_000_000)
-    return (forecasts.join(actual, ["city_name", "dt"])
+    return (judged_forecasts(raw_forecast, raw_current)
             .groupBy("city_name", ahead.cast("bigint").alias("lead_days"))
             .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(error).alias("bias_c"),
                  F.avg(F.abs(error)).alias("mae_c"), F.sqrt(F.avg(error * error)).alias("rmse_c")))
 
 
-#: The same figures, stated as one range join.
+def forecast_correction(raw_forecast: DataFrame, raw_current: DataFrame) -> DataFrame:
+    """Each city's latest forecast, corrected by how its earlier ones erred.
+
+    A straight line from forecast to actual temperature is fitted for each city, to the forecasts whose
+    observations were all in when the latest one was fetched. With fewer than ``ENOUGH`` of them, or with
+    the same temperature in all, the forecast stays as it is. Copies of a reloaded forecast count once.
+    """
+    latest = raw_forecast.groupBy("city_name").agg(F.max("ingested_at").alias("latest"))
+    past = F.col("dt") * 1_000_000 <= F.unix_micros("latest") - NEAR * 1_000_000
+    lines = (judged_forecasts(raw_forecast, raw_current).join(latest, "city_name").where(past)
+             .groupBy("city_name").agg(
+                 F.count(F.lit(1)).alias("learned_from"), F.avg("temp").alias("mean_temp"),
+                 F.avg("actual").alias("mean_actual"), F.regr_slope("actual", "temp").alias("slope"),
+                 (F.min("temp") < F.max("temp")).alias("varied")))
+    newest = (raw_forecast.where("temp IS NOT NULL").join(latest, "city_name")
+              .where("ingested_at = latest").select("city_name", "dt", "temp").distinct())
+    line = F.col("mean_actual") + F.col("slope") * (F.col("temp") - F.col("mean_temp"))
+    return newest.join(lines, "city_name", "left").select(
+        "city_name", F.timestamp_seconds("dt").alias("forecast_at_utc"), F.col("temp").alias("temp_c"),
+        F.when((F.col("learned_from") >= ENOUGH) & F.col("varied"), line).otherwise(F.col("temp"))
+        .alias("corrected_temp_c"),
+        F.coalesce("learned_from", F.lit(0)).cast("bigint").alias("learned_from"))
+
+
+#: The figures of :func:`forecast_accuracy`, stated as one range join.
 FORECAST_ACCURACY_SQL = """
 WITH forecasts AS (
   SELECT DISTINCT city_name, dt, ingested_at, temp FROM raw_forecast

@@ -88,6 +88,11 @@ def landing_date(year: Column, month: Column, day: Column) -> Column:
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def landed_on(key: Column) -> Column:
+    """Landing date by the ``year=``, ``month=`` and ``day=`` segments of a key, as :func:`landing_date`."""
+    return landing_date(*(_segment_int(key, name) for name in ("year", "month", "day")))
+
+
 def with_landing_date(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("landing_date",
                               landing_date(F.col("year"), F.col("month"), F.col("day")))

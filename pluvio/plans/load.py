@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import schemas
-from pluvio.config import parse_date
+from pluvio.config import parse_date, parse_timestamp
+from pluvio.functions import utc_date
 from pluvio.operators import coverage, daily, flatten, lake, staging
 from pluvio.session import ensure_utc, fresh_subdir
 from pluvio.sources import tables, warehouse
@@ -188,6 +189,22 @@ def _daily_for(raw: DataFrame) -> DataFrame:
     return daily.city_weather_daily(staging.stg_current(raw))
 
 
+def _daily_table(spark: SparkSession, out: str, raw_path: str) -> str:
+    """Path of the daily summary by weather date, computed from the whole raw table if there is none yet."""
+    path = f"{out}/city_weather_daily"
+    if not warehouse.path_exists(spark, path):
+        start = _daily_for(warehouse.read_raw(spark, raw_path, schemas.RAW_CURRENT))
+        start.write.partitionBy("weather_date").parquet(path)
+    return path
+
+
+def _refresh_days(spark: SparkSession, out: str, raw: DataFrame, daily_path: str) -> None:
+    """Recompute the daily summary for the days of ``raw``, which holds all their rows."""
+    refreshed = warehouse.stage_copy(spark, _daily_for(raw), out)
+    (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("weather_date").parquet(daily_path))
+
+
 def daily_incremental_refresh(spark: SparkSession, tables_dir: str, date=None,
                               warehouse_dir: str | None = None) -> DataFrame:
     """Append one landing date's current rows and refresh only the touched days.
@@ -198,20 +215,50 @@ def daily_incremental_refresh(spark: SparkSession, tables_dir: str, date=None,
     """
     ensure_utc(spark)
     out = _warehouse_dir(spark, warehouse_dir, "daily_refresh")
-    daily_path = f"{out}/city_weather_daily"
     raw_path = raw_table(spark, tables_dir, out, "current")
-    if not warehouse.path_exists(spark, daily_path):
-        start = _daily_for(warehouse.read_raw(spark, raw_path, schemas.RAW_CURRENT))
-        start.write.partitionBy("weather_date").parquet(daily_path)
+    daily_path = _daily_table(spark, out, raw_path)
     landed = lake.chosen_objects(tables.lake_objects(spark, tables_dir), parse_date(date))
     new_rows = warehouse.stage_copy(
         spark, flatten.flatten_current(landed).drop("object_key"), out)
     warehouse.append_raw(new_rows, raw_path)
     raw = warehouse.read_days(spark, raw_path, schemas.RAW_CURRENT, warehouse.days_of(new_rows))
-    refreshed = warehouse.stage_copy(spark, _daily_for(raw), out)
-    (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("weather_date").parquet(daily_path))
+    _refresh_days(spark, out, raw, daily_path)
     table = spark.read.parquet(daily_path)
     return daily.order_daily(table.select(*daily.DAILY_COLUMNS))
 
 
+def withdraw_ingestion(spark: SparkSession, tables_dir: str, from_time="2030-06-20 00:00:00",
+                       to_time="2030-06-20 12:00:00", warehouse_dir: str | None = None) -> DataFrame:
+    """Take what was ingested from ``from_time`` until before ``to_time`` out of both raw tables.
+
+    Returns one row per table and event date that lost rows: table_name, event_date, rows_removed and
+    rows_left. The daily summary is recomputed for those dates. The withdrawn rows are kept under
+    ``withdrawn`` in the warehouse folder, by time span and table; appending them again undoes the job. They and
+    the summary are written before the raw tables change, so a job that failed half-way can simply be run again.
+    """
+    ensure_utc(spark)
+    out = _warehouse_dir(spark, warehouse_dir, "withdraw")
+    start, end = parse_timestamp(from_time), parse_timestamp(to_time)
+    daily_path = _daily_table(spark, out, raw_table(spark, tables_dir, out, "current"))
+    apart = f"{out}/withdrawn/{start:%Y%m%dT%H%M%S.%f}-{end:%Y%m%dT%H%M%S.%f}"
+    bad = (F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end))
+    reports = []
+    for endpoint in lake.ENDPOINTS:
+        path, schema = raw_table(spark, tables_dir, out, endpoint), _schema(endpoint)
+        days = warehouse.days_of(warehouse.read_raw(spark, path, schema).where(bad))
+        rows = warehouse.stage_copy(spark, warehouse.read_days(spark, path, schema, days), out)
+        report = rows.groupBy(F.lit(f"raw_{endpoint}").alias("table_name"), utc_date(F.col("dt_utc")).alias("event_date")
+                              ).agg(F.count_if(bad).alias("rows_removed"), F.count_if(~bad).alias("rows_left"))
+        reports.append(report)
+        if not days:
+            continue
+        emptied = [r.event_date for r in report.where("rows_left = 0").collect()]  # days, never rows
+        warehouse.overwrite_days(rows.where(bad), f"{apart}/raw_{endpoint}")
+        if endpoint == "current":
+            _refresh_days(spark, out, rows.where(~bad), daily_path)
+            for day in emptied:
+                warehouse.clear_partition(spark, daily_path, weather_date=day)
+        warehouse.overwrite_days(rows.where(~bad), path)
+        for day in emptied:
+            warehouse.clear_partition(spark, path, **{warehouse.PARTITION: day})
+    return reports[0].unionByName(reports[1])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import combined, comparison, daily, forecast, outlook, staging
+from pluvio.config import parse_date
+from pluvio.operators import combined, comparison, daily, forecast, outlook, series, staging
 from pluvio.session import ensure_utc
 from pluvio.sources import tables
 
@@ -105,3 +106,9 @@ def heat_waves(spark: SparkSession, tables_dir: str, threshold_c: float = 40.0,
 
 def five_day_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.five_day_outlook(staged_forecast(spark, tables_dir))
+
+
+def hourly_series(spark: SparkSession, tables_dir: str, start_date="2030-06-01", end_date="2030-06-27",
+                  max_gap_hours: int = 13) -> DataFrame:
+    return series.hourly_series(tables.raw_current(spark, tables_dir), parse_date(start_date),
+                                parse_date(end_date), max_gap_hours)

@@ -170,6 +170,11 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       tables.raw_current(spark, tables_dir))
 
 
+def forecast_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accuracy.forecast_correction(tables.raw_forecast(spark, tables_dir),
+                                        tables.raw_current(spark, tables_dir))
+
+
 def api_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.api_name_map(tables.raw_current(spark, tables_dir),
                                     tables.raw_forecast(spark, tables_dir),

@@ -48,6 +48,13 @@ def overwrite_days(rows: DataFrame, path: str) -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
+def clear_partition(spark: SparkSession, path: str, **partition: object) -> None:
+    """Replace one partition, named by its columns in order, by no rows. An overwrite by rows can't do that."""
+    schema = spark.read.parquet(path).drop(*partition).schema
+    folder = "/".join(f"{column}={value}" for column, value in partition.items())
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a raw table written here, conformed to its declared columns."""
     df = spark.read.parquet(path)

@@ -14,9 +14,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.operators import accuracy, lake
+from pluvio.operators import accuracy, fields, lake
 from pluvio.plans import landing, load, observe
 from pluvio.sources import files
+from pluvio.streaming import ingest
 
 DAY = dt.datetime(2030, 6, 28, 12)
 CITIES = ["Nebelhafen", "Sandfurt"]
@@ -174,3 +175,41 @@ def test_forecast_errors_equal_a_range_join(spark, data_root, scale):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in rows.collect()}
     assert got.keys() == want.keys() and got
     assert all(math.isclose(a, b, abs_tol=1e-9) for key in got for a, b in zip(got[key], want[key]))
+
+
+def test_better_copies_replace_stored_rows(spark, tmp_path):
+    part = "current/city=nebelhafen/year=2030/month=06/day=28/hour=12"
+    worse, best = lake.ROOTS[-1], lake.ROOTS[0]
+    stamp = {"ingested_at": "2030-06-28T12:00:00+00:00"}
+    waves = [{f"{worse}{part}/a.json": _current("Old", **stamp), f"{worse}{part}/b.json": _current("Kept", **stamp)},
+             {f"{best}{part}/a.json": _current("New", **stamp), f"{best}{part}/c.json": "broken"},
+             {f"{best}{part}/b.json": "broken"}]
+    base, target, work = (str(tmp_path / name) for name in ("lake", "raw", "work"))
+    found = []
+    for wave in waves:
+        for key, body in wave.items():
+            os.makedirs(os.path.dirname(f"{base}/{key}"), exist_ok=True)
+            with open(f"{base}/{key}", "w", encoding="utf-8") as f:
+                f.write(body)
+        ingest.ingest_lake(spark, base, "current", target, str(tmp_path / "checkpoint"), work)
+        found.append(sorted(r.city_name for r in spark.read.schema("city_name string").parquet(target).collect()))
+    assert found == [["Kept", "Old"], ["Kept", "New"], ["New"]]
+    report = ingest.ingestion_report(spark, target, "current", work).collect()
+    assert [tuple(r) for r in report] == [(DAY.date(), "current", 3, 2, 1)]
+
+
+def test_field_audit(spark):
+    rows = [("current", DAY.date(), '{"name": "x", "main": {"temp": 1, "temp": null}, "new": [1, {"a": true}, 2]}'),
+            ("current", None, '{"name": 5}'), ("current", DAY.date(), "{'name': 1}"), ("forecast", None, None)]
+    landed = spark.createDataFrame(rows, "endpoint string, landing_date date, body string")
+    got = {(r.endpoint, r.path, r.json_type): (r.payloads, r.share, r.first_landed, r.loaded)
+           for r in fields.field_audit(landed).collect()}
+    held = {key: row for key, row in got.items() if row[0]}
+    day = DAY.date()
+    assert held == {
+        ("current", "name", "string"): (1, 0.5, day, True), ("current", "name", "number"): (1, 0.5, None, True),
+        ("current", "main", "object"): (1, 0.5, day, False), ("current", "main.temp", "null"): (1, 0.5, day, True),
+        ("current", "new", "array"): (1, 0.5, day, False), ("current", "new[]", "number"): (1, 0.5, day, False),
+        ("current", "new[]", "object"): (1, 0.5, day, False), ("current", "new[].a", "boolean"): (1, 0.5, day, False)}
+    assert got["forecast", "list[].rain.3h", None] == (0, 0.0, None, True)
+    assert ("forecast", "list[].weather[].id", None) not in got and ("current", "name", None) not in got
