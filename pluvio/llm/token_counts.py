@@ -52,7 +52,7 @@ class CountingTransducer:
     START = 0
 
     def __init__(self, vocabulary: Iterable[bytes], merges: Iterable[tuple[bytes, bytes]],
-                 max_states: int = 200_000):
+                 max_states: int = 400_000):
         self._max = max_states
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self._tokens = {t for t in vocabulary if len(self.merge(t)) == 1}
@@ -168,7 +168,7 @@ class TokenCounter:
     """Token counts of whole texts for a byte-level BPE ``tokenizers`` file."""
 
     def __init__(self, tokenizer_json: str, max_pieces: int = 800_000, longest: int = 64,
-                 max_states: int = 200_000):
+                 max_states: int = 400_000):
         spec = json.loads(tokenizer_json)
         if spec["model"]["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("only byte-level BPE tokenizers can be compiled")
