@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -292,8 +293,18 @@ def keep_first(docs: DataFrame, linked: DataFrame, id_col: str = "doc_id", text_
                 .select("doc_id", "text_hash"))
     copies = stored(copies.union(clashing).distinct()
                     .select(F.col("doc_id").alias("copy"), F.col("text_hash").alias("copy_hash")), "copies")
+    # Rows without a mark are no copies: their texts stay where they are, and only the others meet the list.
+    marks = _marks(copies.select(F.col("copy").alias("id")))
+
+    @F.pandas_udf("boolean")
+    def marked(slot: pd.Series) -> pd.Series:
+        at = slot.to_numpy(np.int64)
+        return pd.Series(marks[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1) > 0)
+
+    perhaps = marked(_slot(F.col(id_col).cast("bigint")))
     text_hash = F.xxhash64(text_or_empty(text_col))
-    left = docs.join(copies, (F.col(id_col) == F.col("copy")) & (text_hash == F.col("copy_hash")), "left_anti")
+    left = docs.where(~perhaps).unionByName(docs.where(perhaps).join(
+        copies, (docs[id_col] == copies["copy"]) & (text_hash == copies["copy_hash"]), "left_anti"))
     if repeated.isEmpty():
         return left
     return (left.where(F.col(id_col).isNotNull()).dropDuplicates([id_col, text_col])
