@@ -9,6 +9,7 @@ import time
 import pytest
 
 from pluvio.plans import landing, marts, observe
+from pluvio.sources import lake
 from pluvio.streaming import ingest
 
 
@@ -53,3 +54,39 @@ def test_better_copy_replaces_an_earlier_one(spark, tmp_path):
                            str(tmp_path / "checkpoint"), str(tmp_path / "work"))
         rows.append(ingest.read_target(spark, str(tmp_path / "raw"), "current").count())
     assert rows == [0, 1]
+
+
+def _land(base, root, day, text):
+    name = f"current/city=nebelhafen/year=2030/month=06/day={day}/hour=12/nebelhafen_203006{day}T120100Z.json"
+    path = base / root / name
+    os.makedirs(path.parent)
+    path.write_text(text)
+    return f"{root}{name}"
+
+
+def test_a_batch_reads_the_log_of_its_own_days(spark, tmp_path):
+    for day in (17, 18):
+        # Payloads made up for the test.
+        _land(tmp_path / "lake", "data/raw/owm/", day, json.dumps(
+            {"name": f"Day {day}", "dt": 1908014400, "main": {"temp": 7.5}, "ingested_at": "2030-06-18T12:01:00+00:00"}))
+        ingest.ingest_lake(spark, str(tmp_path / "lake"), "current", str(tmp_path / "raw"),
+                           str(tmp_path / "checkpoint"), str(tmp_path / "work"))
+        log = tmp_path / "raw" / ingest.LOADED / f"named=d203006{day}"
+        parts = {part: part.read_bytes() for part in log.rglob("part-*")}
+        for part in parts:  # made unreadable on purpose: the next day's batch must not open it
+            part.write_bytes(b"no table")
+            (part.parent / f".{part.name}.crc").unlink()
+        if day == 17:
+            first = parts
+    for part, content in (first | parts).items():
+        part.write_bytes(content)
+    rows = ingest.read_target(spark, str(tmp_path / "raw"), "current").collect()
+    assert sorted(r.city_name for r in rows) == ["Day 17", "Day 18"]
+
+
+def test_files_of_one_landing_date(spark, tmp_path):
+    keys = {day: [_land(tmp_path, root, day, "{}") for root in ("data/owm/", "data/raw/owm/")] for day in (17, 18)}
+    files = lake.read_files(spark, str(tmp_path), "*.json", date="2030-06-18")
+    assert sorted(r.object_key for r in files.collect()) == sorted(keys[18])
+    assert all("day=18" in name for name in files.inputFiles())
+    assert lake.read_files(spark, str(tmp_path), date="2030-06-19").count() == 0
