@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pluvio.llm import html_text, jaccard, language, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars string, score string"
@@ -135,6 +136,25 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.keep_clean(docs, model).columns == docs.columns
 
 
+def test_pipeline_packs_what_no_stage_drops(spark, tmp_path):
+    random = np.random.default_rng(8)
+    insult = {"aa": "mukka", "bb": "grolp"}
+    rows = [(i, _sentence(random, lang, insult[lang] if i % 3 == 0 else ""), lang)
+            for i in range(600) for lang in [("aa", "bb")[i % 2]]]
+    near = rows[2][1] + " kato"
+    odd = [(900, rows[1][1], "bb"), (901, near, "aa"), (902, None, "aa"), (903, "123 !?", None), (904, "", "bb")]
+    _docs(spark, rows + odd).drop("score").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i, _, _ in rows], "doc_id bigint, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in pieces}
+    clean, toxic = ({i for i, _, _ in rows if (i % 3 == 0) == bad} for bad in (False, True))
+    assert len(clean - kept) <= 4 and len(toxic & kept) <= 10
+    assert kept.isdisjoint({900, 901, 902, 903, 904})
+    held = {i: sum(r.length for r in pieces if r.doc_id == i) for i in kept}
+    assert all(r.doc_tokens == held[r.doc_id] for r in pieces)
+
+
 @pytest.mark.parametrize("html,text", [
     ("<p>One<p>Two <b>bold</b>\n word<br>next", "One\n\nTwo bold word\nnext"),
     ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>", "- a\n- b\n\n  3. c"),
