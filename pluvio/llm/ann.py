@@ -128,6 +128,10 @@ def search_near(vectors: DataFrame, is_query: Column, k: int = 20, parts: int =
     about ``sample_rows`` vectors; every vector is indexed. ``probes`` of the
     ``parts`` are searched for each query: more find more. Where these hold fewer than
     ``k`` other vectors, further parts are searched.
+
+    Rows that share an id are searched and found each, but never by one another, and their results
+    share one ranking. An empty table gives an empty result. Other columns are
+    ignored, whatever their names.
     """
     every = usable(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
     total = every.count()

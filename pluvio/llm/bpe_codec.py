@@ -68,8 +68,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     Returns doc_id, n_tokens, ids (array<int>) and decoded (binary). With
     ``digest`` the last two are SHA-256 sums instead: ids_sha256 of the decimal
     ids joined by commas and decoded_sha256 of the bytes, so that large ids
-    and texts need not leave the task. Null texts count as empty;
-    repeated rows give repeated results.
+    and texts need not leave the task. Null texts count as empty and
+    have no tokens; repeated rows give repeated results; an empty table gives an empty
+    result. Very long texts are encoded whole, stretch by stretch. Other columns are
+    ignored, whatever their names.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 

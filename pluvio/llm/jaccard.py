@@ -110,8 +110,9 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     :func:`keep_first` text_hash and link_group, which tell documents apart that share an id. A
     text with fewer than ``words`` words has its whole sequence as the only shingle.
     Null texts and texts without words have an empty set and link with nothing;
-    repeated rows link with each other; rows without an id link with nothing. Intermediate tables go to a new folder under
-    the cluster's shared one.
+    repeated rows link with each other; rows without an id link with nothing. Very long
+    texts are compared whole, an empty table gives an empty result, and other columns are ignored,
+    whatever their names. Intermediate tables go to a new folder under the cluster's shared one.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_or_empty(text_col).alias("text"))
     orders = docs.sparkSession.sparkContext.broadcast(common_tokens(texts, common_limit))

@@ -148,7 +148,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str =
 
     Returns doc_id, held_out, lang_pred and score (0 to 1: the share of the text's
     n-grams that the language knows). Texts that are null or have no letters
-    are ``und`` with score 0. Equal shares go to the first language by name.
+    are ``und`` with score 0. Equal shares go to the first language by name. Repeated rows are
+    told each, and an empty table gives an empty result. Very long texts are read whole. Other
+    columns are ignored, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -169,7 +171,7 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, least_share: floa
     """The documents that are in one of the languages.
 
     Documents without letters go, and those of which the best language knows less than
-    ``least_share`` of the n-grams.
+    ``least_share`` of the n-grams. Repeated rows stay or go together; all columns are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 

@@ -112,6 +112,10 @@ def search_exact(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     without an id and vectors that are null, empty or hold null or non-finite
     components take no part. All vectors must have the same length. Trees are
     built where the rows are read; blocks of queries then visit every tree.
+
+    Rows that share an id are searched and found each, but never by one another, and their results
+    share one ranking. An empty table gives an empty result. Other columns are
+    ignored, whatever their names.
     """
     whole = usable(vectors, id_col, vector_col).select(
         "id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"))

@@ -135,7 +135,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     Each document's ids are closed by ``end_id``. A shard closes at the first
     document that brings it to ``shard_tokens``, so only a single longer
     document makes a larger one. Shard numbers rise with the document ids.
-    Null texts count as empty; documents without an id come first.
+    Null and empty texts are stored as ``end_id`` alone; documents without an id come first;
+    repeated rows are stored each; an empty table gives no documents. Very long texts are stored
+    whole. Other columns are ignored, whatever their names.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 

@@ -70,6 +70,20 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3] and kept.columns == docs.columns
 
 
+def test_no_documents_have_no_copies(spark):
+    docs = _docs(spark, [(1, None, None)]).where("doc_id = 2")
+    linked = jaccard.link_documents(docs)
+    assert linked.count() == 0 and jaccard.keep_first(docs, linked).count() == 0
+
+
+def test_columns_of_any_name_are_kept(spark):
+    text = "one text that stands here twice"
+    docs = spark.createDataFrame([(i, text, "x", "y", "z") for i in (2, 1)],
+                                 "doc_id int, text string, copy string, copy_hash string, id string")
+    kept = jaccard.keep_first(docs, jaccard.link_documents(docs))
+    assert [tuple(r) for r in kept.collect()] == [(1, text, "x", "y", "z")]
+
+
 def test_different_texts_under_one_id_stay(spark):
     copied, near = "one text that stands here twice", " ".join(f"w{i}" for i in range(60))
     docs = _docs(spark, [(1, copied, "en"), (5, copied, "en"), (5, "a text of its own under a used id", "en"),

@@ -59,6 +59,14 @@ def test_few_and_no_vectors(table):
     assert ann.search_near(none, F.col("vec_id") == 9000).count() == 0
 
 
+@pytest.mark.parametrize("search", [metric_search.search_exact, ann.search_near])
+def test_rows_that_share_an_id_share_a_ranking(spark, search):
+    rows = [(1, [1.0, 0.0], None), (1, [0.0, 2.0], None), (2, [3.0, 0.0], None), (3, [0.0, 1.0], None)]
+    found = search(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 1, k=3, **(
+        {"scale": 1} if search is metric_search.search_exact else {})).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 2, 3), (2, 3, 2), (3, 2, 0)]
+
+
 def test_small_parts_still_give_all_neighbours(table):
     few = table.where("vec_id < 24")
     found = ann.search_near(few, F.col("vec_id") >= 0, k=20).groupBy("query_id").count().collect()
