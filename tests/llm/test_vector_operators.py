@@ -37,6 +37,13 @@ def test_exact_search_equals_brute_force(table, vectors):
     assert len(got) == 5 * 30
 
 
+def test_exact_search_gathers_no_vectors_on_the_driver(table):
+    found = metric_search.search_exact(table, F.col("vec_id") % 50 == 0, tree_rows=400)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [slot" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_near_search_finds_most(table, vectors):
     rows = ann.search_near(table, F.col("vec_id") % 20 == 0, k=10).collect()
     exact = vectors.astype(float) @ vectors.astype(float).T
