@@ -111,3 +111,24 @@ def test_files_round_trip(spark):
     read = lake_io.read_files(spark, base, "*.json")
     assert sorted((r.object_key, r.body) for r in read.collect()) == sorted(items)
     assert lake.lake_merge_roots(read).count() == 1
+
+
+def test_json_lines_get_one_file_for_each_folder(spark, tmp_path):
+    def write(rows, writer=None):
+        records = spark.createDataFrame(rows, "endpoint string, city string, year string, month string, day string,"
+                                              " hour string, run string, value string").repartition(6)
+        lake_io.write_jsonl(records if writer else records.drop("run"), str(tmp_path), writer)
+        found = lake_io.read_jsonl(spark, str(tmp_path), written_by=(writer, "r1") if writer else None).collect()
+        return sorted((r.endpoint, r.city, str(r.landing_date), r.hour, r.object_key) for r in found)
+
+    day = ("2030", "06", "20", "07", "r1")
+    rows = [("current", city, *day, f'{{"source_key": "{city}{i}", "payload": {{}}}}')
+            for city in ("a", "b: 100%=[x]", "ü") for i in range(6)]
+    expected = sorted(("current", city, "2030-06-20", 7, f"{city}{i}")
+                      for city in ("a", "b: 100%=[x]", "ü") for i in range(6))
+    assert write(rows) == expected
+    assert len([f for f in tmp_path.rglob("*hour=07/*") if not f.name.startswith(".")]) == 3
+    assert write(rows[:6]) == expected[:6]  # the lake is replaced
+    assert write([], None) == []
+    for _ in range(2):  # a repeated run adds nothing
+        assert write(rows, "run") == expected
