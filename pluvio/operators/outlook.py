@@ -35,8 +35,13 @@ def five_day_outlook(stg: DataFrame) -> DataFrame:
     go to the smallest text; conditions are counted before the dates are summed
     up, so no city's rows need to meet in one task.
     """
-    rows = latest_forecast_vintage(stg).distinct()
     key = ["city_name", "forecast_date"]
+    # Two hashes of the whole row tell copies apart, so that only the columns needed below are moved.
+    needed = stg.select(
+        *key, "forecast_at_utc", "temp_min_c", "temp_max_c", "precip_probability", "rain_3h_mm", "snow_3h_mm",
+        "weather_category", "ingested_at", F.xxhash64(*stg.columns).alias("row"),
+        F.xxhash64(F.lit(1), *stg.columns).alias("row_again"))
+    rows = latest_forecast_vintage(stg, needed).distinct()
     conditions = (rows.where(F.col("weather_category").isNotNull())
                   .groupBy(*key, "weather_category").count().groupBy(*key)
                   .agg(F.min(F.struct(-F.col("count"), "weather_category")).alias("top"))

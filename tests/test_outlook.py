@@ -29,6 +29,12 @@ def test_outlook_counts_reloaded_vintages_once(spark, small_dir):
                for r in outlook.five_day_outlook(stg).collect())
 
 
+def test_outlook_moves_only_the_columns_it_needs(spark, small_dir):
+    found = outlook.five_day_outlook(marts.staged_forecast(spark, small_dir))
+    moves = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert moves and not any("humidity_pct" in line for line in moves)
+
+
 def test_status_document_agrees_with_the_matrix(spark, small_dir):
     matrix = {r.date: r for r in observe.status_matrix(spark, small_dir).collect()}
     documents = {r.date: json.loads(r.document)
