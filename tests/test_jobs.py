@@ -10,7 +10,9 @@ import pytest
 
 from pluvio.plans import landing, marts, observe
 from pluvio.sources import lake
+from pluvio.session import ensure_utc
 from pluvio.streaming import ingest
+from pluvio.streaming.common import run_until_caught_up
 
 
 @pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
@@ -84,6 +86,33 @@ def test_a_batch_reads_the_log_of_its_own_days(spark, tmp_path):
     assert sorted(r.city_name for r in rows) == ["Day 17", "Day 18"]
 
 
+def test_ingestion_reads_only_the_folders_of_its_endpoint(spark, tmp_path):
+    keys = [_land(tmp_path / "lake", root, 17, "{}") for root in ("data/owm/", "data/raw/raw/owm/")]
+    other = tmp_path / "lake" / "data/owm/forecast"
+    os.makedirs(other)
+    (other / "nebelhafen_20300617T120100Z.json").write_text("{}")
+    seen = []
+    run_until_caught_up(ingest.lake_file_stream(spark, str(tmp_path / "lake"), "current").writeStream.foreachBatch(
+        lambda batch, _: seen.extend(r.object_key for r in batch.collect())), str(tmp_path / "checkpoint"))
+    assert sorted(seen) == sorted(keys)
+
+
+def test_folders_are_listed_in_few_tasks(spark, tmp_path):
+    ensure_utc(spark)
+    for n in range(100):
+        os.makedirs(tmp_path / f"city={n}")
+        (tmp_path / f"city={n}" / "lines.txt").write_text("{}")
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        assert spark.read.text(str(tmp_path)).count() == 100
+        status = spark.sparkContext.statusTracker()
+        jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("listing")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds
+               if status.getStageInfo(stage)) <= 64
+
+
 def test_files_of_one_landing_date(spark, tmp_path):
     keys = {day: [_land(tmp_path, root, day, "{}") for root in ("data/owm/", "data/raw/owm/")] for day in (17, 18)}
     files = lake.read_files(spark, str(tmp_path), "*.json", date="2030-06-18")
