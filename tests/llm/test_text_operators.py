@@ -150,6 +150,26 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.keep_clean(docs, model).columns == docs.columns
 
 
+def test_languages_are_learnt_from_every_document(spark):
+    rare = [2 * f"{a}{b}w" for a in "klmnp" for b in "aeiou"]  # made up; each stands in two of 5000 texts
+    ids = [i for i in range(8000) if zlib.crc32(str(i).encode()) % 5][:5000]
+    docs = _docs(spark, [(i, f"toku sela {rare[n % 2500] if n % 2500 < 25 else 'mira'}", "aa")
+                         for n, i in enumerate(ids)])
+    assert all(share > 0.99 for _, share in language.fit_filters(docs).identify(rare))
+
+
+def test_toxicity_is_learnt_from_every_document(spark):
+    random = np.random.default_rng(4)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    insults = ["".join(random.choice(letters, 8)) for _ in range(300)]  # made up; each is in 16 of 9600 texts
+    rows = [(i, f"{_sentence(random, 'aa')[:40]} {insults[i // 2 % 300] if i % 2 else ''}", "aa") for i in range(9600)]
+    labels = spark.createDataFrame([(i, i % 2) for i, *_ in rows], "doc_id bigint, toxic int")
+    docs = _docs(spark, rows)
+    model = toxicity.fit_toxicity(docs, labels, docs_per_group=2000)
+    right = [r.predicted == r.doc_id % 2 for r in toxicity.score_toxicity(docs, model).collect()]
+    assert np.mean(right) > 0.85
+
+
 def test_pipeline_packs_what_no_stage_drops(spark, tmp_path):
     random = np.random.default_rng(8)
     insult = {"aa": "mukka", "bb": "grolp"}
