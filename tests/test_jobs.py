@@ -113,6 +113,13 @@ def test_folders_are_listed_in_few_tasks(spark, tmp_path):
                if status.getStageInfo(stage)) <= 64
 
 
+def test_compaction_audit_reads_the_copy_once(spark, small_dir, tmp_path):
+    report = landing.lake_compaction_audit(spark, small_dir, str(tmp_path))
+    # The counts come from what was read of the copy, not from its many small files again.
+    assert not [name for name in report.inputFiles() if name.endswith("lines.txt")]
+    assert all(r.complete for r in report.collect())
+
+
 def test_files_of_one_landing_date(spark, tmp_path):
     keys = {day: [_land(tmp_path, root, day, "{}") for root in ("data/owm/", "data/raw/owm/")] for day in (17, 18)}
     files = lake.read_files(spark, str(tmp_path), "*.json", date="2030-06-18")
