@@ -27,54 +27,63 @@ def _in_range(value: Column, bounds: tuple[float, float]) -> Column:
     return F.coalesce(value.between(bounds[0], bounds[1]), F.lit(False))
 
 
-def current_reason(body: Column) -> tuple[Column, Column]:
-    """(reason, missing) for a current-weather body."""
-    keys = top_level_keys(body)
-    probe = F.from_json(body, _CURRENT_PROBE)
-    missing = missing_keys(keys, CURRENT_REQUIRED)
-    reason = (
+def _probed(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The responses with what the endpoint's rules look at, read once: ``keys`` and ``probe``.
+
+    The rules use both several times. Written into the rules, each use would parse the body again.
+    """
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    return responses.withColumns({
+        "keys": top_level_keys(body),
+        "probe": F.from_json(body, _CURRENT_PROBE if endpoint == "current" else _FORECAST_PROBE)})
+
+
+def _current_reason(missing: Column) -> Column:
+    keys, probe = F.col("keys"), F.col("probe")
+    return (
         F.when(keys.isNull(), "unparsable")
         .when(F.size(missing) > 0, "missing_keys")
         .when(F.coalesce(F.size(probe["weather"]), F.lit(0)) < 1, "weather_not_list")
         .when(~_in_range(probe["main"]["temp"], TEMP_RANGE), "temp_out_of_range")
         .when(~_in_range(probe["main"]["humidity"], HUMIDITY_RANGE), "humidity_out_of_range")
     )
-    return reason, missing
-
-
-def forecast_reason(body: Column) -> tuple[Column, Column]:
-    """(reason, missing) for a forecast body; only the first interval is checked."""
-    keys = top_level_keys(body)
-    probe = F.from_json(body, _FORECAST_PROBE)
-    missing = missing_keys(keys, FORECAST_REQUIRED)
-    first_keys = top_level_keys(F.get(probe["list"], 0))
-    first_ok = (F.coalesce(F.array_contains(first_keys, "main"), F.lit(False))
-                & F.coalesce(F.array_contains(first_keys, "dt_txt"), F.lit(False)))
-    reason = (
+
+
+def _forecast_reason(missing: Column) -> Column:
+    """Only the first interval is checked."""
+    keys, intervals = F.col("keys"), F.col("probe")["list"]
+    first_keys = top_level_keys(F.get(intervals, 0))
+    first_ok = F.size(F.array_intersect(first_keys, F.array(F.lit("main"), F.lit("dt_txt")))) == 2
+    return (
         F.when(keys.isNull(), "unparsable")
         .when(F.size(missing) > 0, "missing_keys")
-        .when(F.coalesce(F.size(probe["list"]), F.lit(0)) < 1, "list_empty")
-        .when(~first_ok, "interval_invalid")
+        .when(F.coalesce(F.size(intervals), F.lit(0)) < 1, "list_empty")
+        .when(~F.coalesce(first_ok, F.lit(False)), "interval_invalid")
     )
-    return reason, missing
 
 
-def _validate(responses: DataFrame, endpoint: str, rule) -> DataFrame:
-    rows = responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
-    reason, missing = rule(F.col("body"))
-    return rows.select(
-        "run_id", "city", "fetched_at",
-        reason.isNull().alias("valid"), reason.alias("reason"), missing.alias("missing"))
+def _judged(responses: DataFrame, endpoint: str) -> DataFrame:
+    """One endpoint's responses with the ``reason`` and the ``missing`` keys of those with HTTP status 200."""
+    current = endpoint == "current"
+    missing = missing_keys(F.col("keys"), CURRENT_REQUIRED if current else FORECAST_REQUIRED)
+    reason = (_current_reason if current else _forecast_reason)(missing)
+    return _probed(responses.where(F.col("endpoint") == endpoint), endpoint).select(
+        *responses.columns, F.when(F.col("http_status") == 200, reason).alias("reason"), missing.alias("missing"))
+
+
+def _validate(responses: DataFrame, endpoint: str) -> DataFrame:
+    return _judged(responses.where(F.col("http_status") == 200), endpoint).select(
+        "run_id", "city", "fetched_at", F.col("reason").isNull().alias("valid"), "reason", "missing")
 
 
 def validate_current(responses: DataFrame) -> DataFrame:
     """Classify every HTTP 200 current response; repeats kept."""
-    return _validate(responses, "current", current_reason)
+    return _validate(responses, "current")
 
 
 def validate_forecast(responses: DataFrame) -> DataFrame:
     """Classify every HTTP 200 forecast response; repeats kept."""
-    return _validate(responses, "forecast", forecast_reason)
+    return _validate(responses, "forecast")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -88,13 +97,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Each endpoint's rows are classified by their own rules in a separate
     projection, so a body is only ever parsed with its endpoint's probes.
     """
-    endpoint = F.col("endpoint")
-    answered = F.col("http_status") == 200
-    current, forecast = current_reason(F.col("body"))[0], forecast_reason(F.col("body"))[0]
-    classified = (
-        responses.where(endpoint == "current").withColumn("reason", F.when(answered, current))
-        .unionByName(responses.where(~endpoint.eqNullSafe("current")).withColumn(
-            "reason", F.when(answered & (endpoint == "forecast"), forecast))))
+    others = responses.where(~F.coalesce(F.col("endpoint").isin("current", "forecast"), F.lit(False)))
+    classified = others.withColumn("reason", F.lit(None).cast("string"))
+    for endpoint in ("current", "forecast"):
+        classified = classified.unionByName(_judged(responses, endpoint).drop("missing"))
     status = F.col("http_status")
     reason = F.col("reason")
     kind = (F.when(status.isNull(), "transport")

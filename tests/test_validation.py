@@ -105,3 +105,11 @@ def test_error_keeps_the_whole_body(spark):
                                "run_id string, city string, endpoint string, http_status int, "
                                "body string, fetched_at timestamp")
     assert validation.classify_responses(df).first()["error"] == f"HTTP 502: {page}"
+
+
+def test_rules_read_a_body_once(spark):
+    df = spark.createDataFrame([], "run_id string, city string, endpoint string, http_status int, "
+                                   "body string, fetched_at timestamp")
+    for validate, field in ((validation.validate_forecast, "list"), (validation.validate_current, "weather")):
+        plan = validate(df)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(f"from_json(StructField({field}") == 1
