@@ -7,7 +7,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from pluvio.functions.jsonprobe import set_string_fields
 from pluvio.operators import validation
 
 # Payloads made up for these tests: a calm, foggy harbour that doesn't exist.
@@ -113,3 +115,13 @@ def test_rules_read_a_body_once(spark):
     for validate, field in ((validation.validate_forecast, "list"), (validation.validate_current, "weather")):
         plan = validate(df)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count(f"from_json(StructField({field}") == 1
+
+
+def test_stamped_text_keeps_its_values_on_one_line(spark):
+    bodies = ["{}", " { } \n", '{"a": 1}\r\n', '{\n "a": "}\\n",\n "b": {"c": [1, {}]}}\t', '{"x": 1, "a": 2.50}',
+              '{"a": 1, "a": 2}', json.dumps({"list": [1.25, None, {"x": 1}]}, indent=1)]
+    stamp = {"x": 'q"}\n', "y": "é"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", set_string_fields(
+        F.col("body"), {name: F.lit(value) for name, value in stamp.items()}).alias("stamped")).collect()
+    assert [json.loads(r.stamped) for r in rows] == [json.loads(r.body) | stamp for r in rows]
+    assert not any("\n" in r.stamped or "\r" in r.stamped or r.stamped.count('"x":"') != 1 for r in rows)
