@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pluvio import schemas
 from pluvio.operators import extraction
+from pluvio.sources import files, warehouse
 from pluvio.sources import lake as lake_io
-from pluvio.sources import warehouse
 from pluvio.streaming.common import BATCH, run_until_caught_up, write_batch
 
 
@@ -46,7 +46,7 @@ def _outcome_batch(spark: SparkSession, locations: DataFrame, work: str, table:
         records = landed.select(F.col("storage_key").alias("object_key"), "endpoint",
                                 F.col("payload").alias("body"), *parts,
                                 F.lit(batch_id).alias(BATCH))
-        lake_io.write_jsonl(lake_io.jsonl_records(records, BATCH), lake_dir, writer=BATCH)
+        lake_io.write_jsonl(lake_io.jsonl_records(records, BATCH, one_line=True), lake_dir, writer=BATCH)
         write_batch(landed.select("storage_key"), landed_log, batch_id, [])
 
     return process
@@ -55,6 +55,7 @@ def _outcome_batch(spark: SparkSession, locations: DataFrame, work: str, table:
 def maintain_outcomes(spark: SparkSession, responses: DataFrame, locations: DataFrame,
                       table: str, checkpoint_dir: str, work_dir: str, lake_dir: str) -> None:
     """Fold every available response of the stream into the outcome table."""
+    files.register_lines(responses.sparkSession)
     writer = responses.writeStream.foreachBatch(
         _outcome_batch(spark, locations, work_dir, table, lake_dir))
     run_until_caught_up(writer, checkpoint_dir)
