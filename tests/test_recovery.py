@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pluvio.operators import accuracy, fields, lake
 from pluvio.plans import landing, load, observe
 from pluvio.sources import files
-from pluvio.streaming import ingest
+from pluvio.streaming import ingest, outcomes
 
 DAY = dt.datetime(2030, 6, 28, 12)
 CITIES = ["Nebelhafen", "Sandfurt"]
@@ -86,6 +86,19 @@ def test_one_location_on_demand_equals_its_part(spark, tmp_path):
         landing.extract_cities(spark, folder, city="Nowhere")
 
 
+def test_the_first_job_of_a_session_may_be_a_stream(spark, tmp_path):
+    folder = _tables(spark, tmp_path / "tables", _run("r1", {("Sandfurt", "forecast")}))
+    fresh = spark.newSession()  # knows no data source yet
+    fresh.conf.set("spark.sql.session.timeZone", "UTC")
+    tables, table = landing.tables, str(tmp_path / "outcomes")
+    stream = fresh.readStream.schema(tables.schemas.API_RESPONSES).parquet(f"{folder}/api_responses.parquet")
+    outcomes.maintain_outcomes(fresh, stream, tables.locations(fresh, folder), table, str(tmp_path / "checkpoint"),
+                               str(tmp_path / "work"), str(tmp_path / "lake/raw/owm"))
+    assert {r.city: r.status for r in outcomes.read_outcomes(fresh, table).collect()} == {
+        "Nebelhafen": "success", "Sandfurt": "failed"}
+    assert len(list((tmp_path / "lake").rglob("lines.txt"))) == 3
+
+
 def test_each_refresh_judges_and_loads_its_own_run(spark, tmp_path):
     failing = {("Sandfurt", "forecast")}
     folder = _tables(spark, tmp_path / "tables", [*_run("r1", failing), *_run("r2", hour=6), *_run("r3", hour=12)])
