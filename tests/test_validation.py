@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.jsonprobe import set_string_fields
 from pluvio.operators import validation
+from pluvio.session import ensure_utc
 
 # Payloads made up for these tests: a calm, foggy harbour that doesn't exist.
 CURRENT = {
@@ -118,6 +119,7 @@ def test_rules_read_a_body_once(spark):
 
 
 def test_stamped_text_keeps_its_values_on_one_line(spark):
+    ensure_utc(spark)  # as every job does: repeated keys are allowed
     bodies = ["{}", " { } \n", '{"a": 1}\r\n', '{\n "a": "}\\n",\n "b": {"c": [1, {}]}}\t', '{"x": 1, "a": 2.50}',
               '{"a": 1, "a": 2}', json.dumps({"list": [1.25, None, {"x": 1}]}, indent=1)]
     stamp = {"x": 'q"}\n', "y": "é"}
