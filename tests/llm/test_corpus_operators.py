@@ -7,9 +7,10 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pluvio.llm import alignment, centroids, exact_dedup
+from pluvio.llm import alignment, arrow, centroids, exact_dedup
 
 SCHEMA = "doc_id bigint, text string, id string, digest string, block string, row string"
 
@@ -142,3 +143,18 @@ def test_aligned_tokens_equal_whole_texts(spark, monkeypatch, block_links):
     got = sorted(alignment.align_documents(docs, *paths).collect())
     assert [tuple(r)[1:] for r in got] == _aligned(texts)
     assert alignment.align_documents(docs.where("false"), *paths).count() == 0
+
+
+@pytest.mark.parametrize("start", [lambda docs: arrow.map_rows(docs, {"text": docs.text}, "text string", iter),
+                                   lambda docs: arrow.keep_rows(docs, "text", lambda: lambda texts: [True] * len(texts))])
+def test_tasks_hold_few_texts_at_once(spark, start):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id", "'some text' AS text")
+    assert start(docs).count() == 3000
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.num_rows]})
+
+    found = [r[0] for r in docs.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) == 3000 and max(found) <= arrow.ROWS_AT_ONCE
