@@ -97,6 +97,21 @@ def test_ingestion_reads_only_the_folders_of_its_endpoint(spark, tmp_path):
     assert sorted(seen) == sorted(keys)
 
 
+def test_the_progress_of_an_ingestion_names_no_files(spark, tmp_path):
+    # Payloads made up for the test.
+    keys = [_land(tmp_path / "lake", "data/owm/", day, "{}") for day in (17, 18)]
+    hidden = tmp_path / "lake/data/owm/current/_temporary/nebelhafen_20300619T120100Z.json"
+    os.makedirs(hidden.parent)
+    hidden.write_text("{}")
+    for _ in range(2):  # the second run finds nothing new
+        ingest.ingest_lake(spark, str(tmp_path / "lake"), "current", str(tmp_path / "raw"),
+                           str(tmp_path / "checkpoint"), str(tmp_path / "work"))
+    progress = [p for p in (tmp_path / "checkpoint").rglob("*") if p.is_file()]
+    assert progress and not [p for p in progress if b"nebelhafen" in p.read_bytes()]
+    seen = spark.read.schema(ingest.SEEN_SCHEMA).parquet(str(tmp_path / "raw" / ingest.SEEN)).collect()
+    assert sorted(r.object_key for r in seen) == sorted(keys)
+
+
 def test_folders_are_listed_in_few_tasks(spark, tmp_path):
     ensure_utc(spark)
     for n in range(100):
