@@ -19,6 +19,8 @@ from pluvio.session import ensure_utc, fresh_subdir
 from pluvio.sources import tables, warehouse
 
 MERGE_KEY = ["city_name", "dt", "ingested_at"]
+#: Rows among which one task looks for copies.
+ROWS_COMPARED = 250_000
 
 
 def _warehouse_dir(spark: SparkSession, warehouse_dir: str | None, name: str) -> str:
@@ -164,11 +166,17 @@ def upsert_forecast_rows(spark: SparkSession, tables_dir: str, date=None,
     return _upsert(spark, tables_dir, "forecast", date, warehouse_dir)
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct raw rows. Copies agree in the merge key; more rows make more tasks, not larger ones."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + rows.count() // ROWS_COMPARED)
+    return rows.repartition(tasks, *MERGE_KEY).distinct()
+
+
 def _dedupe(spark: SparkSession, tables_dir: str, endpoint: str, warehouse_dir):
     out = _warehouse_dir(spark, warehouse_dir, f"dedupe_{endpoint}")
     schema = _schema(endpoint)
     path = raw_table(spark, tables_dir, out, endpoint)
-    distinct = warehouse.read_raw(spark, path, schema).distinct()
+    distinct = without_copies(warehouse.read_raw(spark, path, schema))
     warehouse.overwrite_days(warehouse.stage_copy(spark, distinct, out), path)
     return warehouse.read_raw(spark, path, schema)
 

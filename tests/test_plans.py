@@ -129,3 +129,13 @@ def test_one_location_can_be_extracted_alone(spark, small_dir, tmp_path):
     rows = landing.extract_and_land(spark, small_dir, lake_dir=str(tmp_path), city=city)
     assert {r.city for r in rows.collect()} == {city}
     assert not (tmp_path / "_runs").exists()
+
+
+def test_copies_are_sought_among_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(load, "ROWS_COMPARED", 100)
+    row = ("city_name", "dt", "ingested_at", "temp")
+    rows = spark.range(4000).selectExpr("concat('City ', id % 500)", "id % 1000", "timestamp_seconds(id % 1000)",
+                                        "if(id % 2000 = 7, NULL, id % 1000 / 2)").toDF(*row)
+    found = load.without_copies(rows).select("*", F.spark_partition_id().alias("task")).collect()
+    assert len({r[:4] for r in found}) == len(found) == 1001
+    assert len({r.task for r in found}) > 30
