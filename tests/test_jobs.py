@@ -112,6 +112,14 @@ def test_the_progress_of_an_ingestion_names_no_files(spark, tmp_path):
     assert sorted(r.object_key for r in seen) == sorted(keys)
 
 
+def test_empty_files_are_refused_like_others(spark, tmp_path):
+    _land(tmp_path / "lake", "data/owm/", 17, "")  # left empty on purpose
+    target, work = str(tmp_path / "raw"), str(tmp_path / "work")
+    ingest.ingest_lake(spark, str(tmp_path / "lake"), "current", target, str(tmp_path / "checkpoint"), work)
+    report = ingest.ingestion_report(spark, target, "current", work).collect()
+    assert [(r.files, r.rejected, r.rows_appended) for r in report] == [(1, 1, 0)]
+
+
 def test_folders_are_listed_in_few_tasks(spark, tmp_path):
     ensure_utc(spark)
     for n in range(100):
